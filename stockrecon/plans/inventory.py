@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
-from stockrecon.operators import drift, position, snapshot
+from stockrecon.operators import drift, position, quality, snapshot, trends
 from stockrecon.sinks.history import write_snapshot_history
+from stockrecon.sinks.tables import write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
 
@@ -184,3 +185,90 @@ def top_changes(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     changed = drift.changed_items(comparison(spark, _sources(spark, base_dir))).select(
         *DELTA_OUTPUT)
     return drift.top_changes(changed, PAIR, k).select(*PAIR, "position", "prod_cd", "change")
+
+
+# ---------------------------------------------------------------- quality
+
+
+def trouble_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.trouble_stock(_sources(spark, base_dir))
+
+
+def adjustment_bin_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.adjustment_bin_stock(_sources(spark, base_dir))
+
+
+def orphan_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.orphan_stock(_sources(spark, base_dir))
+
+
+def duplicate_source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_source_rows(_sources(spark, base_dir))
+
+
+def control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.control_totals(position.stock_position(_sources(spark, base_dir)))
+
+
+def negative_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.negative_stock(position.stock_position(_sources(spark, base_dir)))
+
+
+def waiting_only_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.waiting_only_products(position.stock_position(_sources(spark, base_dir)))
+
+
+def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_rows(_sources(spark, base_dir))
+
+
+def snapshot_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.snapshot_completeness(_sources(spark, base_dir))
+
+
+def unregistered_bin_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unregistered_bin_stock(_sources(spark, base_dir))
+
+
+def validate_source_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of quarantined extract rows; the quarantined rows themselves are written."""
+    classified, counts = quality.validate_source_extracts(_sources(spark, base_dir))
+    write_quarantine(classified, work_dir(spark, "quarantine"))
+    return counts
+
+
+# ---------------------------------------------------------------- trends
+
+
+def accuracy_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.accuracy_trend(snapshot_history(spark, _sources(spark, base_dir)))
+
+
+def mismatch_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.mismatch_streaks(snapshot_history(spark, _sources(spark, base_dir)))
+
+
+def approx_accuracy_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.approx_accuracy_quantiles(snapshot_history(spark, _sources(spark, base_dir)))
+
+
+def _changed(spark: SparkSession, sources: Sources) -> DataFrame:
+    return drift.changed_items(comparison(spark, sources)).select(*DELTA_OUTPUT)
+
+
+def brand_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _sources(spark, base_dir)
+    return trends.brand_drift_summary(_changed(spark, s), s.product, s.brand_lang)
+
+
+def frequent_changers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.frequent_changers(_changed(spark, _sources(spark, base_dir)))
+
+
+def new_and_vanished(spark: SparkSession, base_dir: str) -> DataFrame:
+    cmp = comparison(spark, _sources(spark, base_dir))
+    return trends.new_and_vanished(cmp, drift.is_changed())
+
+
+def approx_distinct_changed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.approx_distinct_changed(_changed(spark, _sources(spark, base_dir)))
