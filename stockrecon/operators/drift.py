@@ -202,3 +202,28 @@ def top_changes(changed: DataFrame, pair_cols: Sequence[str], k: int = 10) -> Da
     """The k largest changes per pair, whatever their direction."""
     rest = [c for c in changed.columns if c not in (*pair_cols, "change_abs", "prod_cd")]
     return top_k(changed, list(pair_cols), report_order(rest), k, "position")
+
+
+def compare_pairs(snapshots: DataFrame, pairs: DataFrame, scope: Sequence[str] = SCOPE
+                  ) -> DataFrame:
+    """The filled comparison with deltas for the given pairs only.
+
+    Snapshot rows are first reduced to the snapshots the pairs use (a
+    semi-join with a metadata-sized table, which also prunes partitions of a
+    stored history), so comparing one new snapshot never reads the rest.
+    """
+    keys = list(scope)
+    used = pairs.select(*keys, "snapshot_ts").unionByName(
+        pairs.select(*keys, F.col("prev_snapshot_ts").alias("snapshot_ts"))).distinct()
+    rows = snapshots.join(used, [*keys, "snapshot_ts"], "left_semi")
+    today, yesterday = pair_sides(rows, pairs, keys)
+    diff = compare_sides(today, yesterday, pair_columns(keys))
+    return stock_deltas(fill_absent(diff))
+
+
+def pairs_touching(pairs: DataFrame, times: DataFrame) -> DataFrame:
+    """Pairs that end or start at one of ``times`` (a one-column ``snapshot_ts`` table)."""
+    ends = pairs.join(times, "snapshot_ts", "left_semi")
+    starts = pairs.join(times.withColumnRenamed("snapshot_ts", "prev_snapshot_ts"),
+                        "prev_snapshot_ts", "left_semi")
+    return ends.unionByName(starts).distinct()
