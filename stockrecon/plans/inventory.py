@@ -3,9 +3,8 @@
 Each function takes ``(spark, base_dir)``, where ``base_dir`` holds one
 Parquet table per source (``product.parquet``, ``ledger.parquet``, ...), and
 returns a DataFrame.  Jobs that need the stored snapshot history build it
-once (``snapshot_history``), write it under the session's shared work folder
-and read it back, so every later stage starts from a written table instead
-of recomputing the position.
+once (``snapshot_history``) and checkpoint it, so every later stage starts
+from stored rows instead of recomputing the position.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
 from stockrecon.operators import drift, position, quality, snapshot, trends
-from stockrecon.sinks.history import write_snapshot_history
 from stockrecon.sinks.tables import write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
@@ -36,10 +34,15 @@ def snapshot_rows(sources: Sources) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Write the snapshot rows of every scope and snapshot once and read them back."""
-    out = work_dir(spark, "history")
-    write_snapshot_history(snapshot_rows(sources), out)
-    return spark.read.parquet(out).select(*snapshot.SNAPSHOT_COLUMNS)
+    """The snapshot rows of every scope and snapshot, computed once.
+
+    They are checkpointed to the session's checkpoint folder (shared storage
+    on a cluster), so both sides of every comparison read the stored rows
+    and a lost executor never recomputes the position.  The partitioned,
+    queryable history is written by the export job.
+    """
+    del spark
+    return snapshot_rows(sources).checkpoint(eager=True)
 
 
 def comparison(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockrecon.operators import drift, position, report, snapshot
 from stockrecon.plans import inventory
-from stockrecon.schemas import SNAPSHOT
+from stockrecon.schemas import SNAPSHOT, extended
 from stockrecon.session import work_dir
 from stockrecon.sinks.files import BOM, write_csv_with_bom
 from stockrecon.sinks.history import (
@@ -112,7 +113,7 @@ def export_snapshots(spark: SparkSession, sources: Sources, history_dir: str,
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The stored snapshot rows (partition stamps dropped)."""
-    stored = SNAPSHOT.add("month", "string").add("snapshot_id", "string")
+    stored = extended(SNAPSHOT, ("month", StringType()), ("snapshot_id", StringType()))
     return spark.read.schema(stored).parquet(history_dir).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
@@ -132,7 +133,7 @@ def sink_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     rewrite = stored.join(two, "snapshot_ts").select(*snapshot.SNAPSHOT_COLUMNS)
     # The rewrite reads the table it replaces, so its lineage is cut first.
     write_snapshot_history(rewrite.checkpoint(eager=True), out)
-    full = SNAPSHOT.add("month", "string").add("snapshot_id", "string")
+    full = extended(SNAPSHOT, ("month", StringType()), ("snapshot_id", StringType()))
     return spark.read.schema(full).parquet(out).select(*snapshot.SNAPSHOT_COLUMNS, "month",
                                                        "snapshot_id")
 

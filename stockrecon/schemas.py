@@ -95,3 +95,8 @@ __all__ = [
     "SOURCE_SCHEMAS", "QUANTITY_TABLES", "QUANTITY_COLUMN", "SNAPSHOT", "SNAPSHOT_FILE_ROW",
     "SNAPSHOT_LINES", "QTY_DECIMAL", "BooleanType", "DateType",
 ]
+
+
+def extended(schema: StructType, *fields: tuple[str, object]) -> StructType:
+    """A copy of ``schema`` with extra nullable fields (``StructType.add`` mutates in place)."""
+    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])
