@@ -270,18 +270,23 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_csv_with_bom(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV written by ``write_csv_with_bom`` as text columns named ``columns``.
 
-    Unquoted empty cells are null and quoted empty cells are empty strings.
+    Unquoted empty cells are null and quoted empty cells are empty strings:
+    the reader maps a quoted empty cell to a marker, which becomes "" again.
     """
+    marker = "\u0001"
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return (
+    raw = (
         spark.read.schema(schema)
-        .option("header", "true").option("encoding", "UTF-8")
+        .option("header", "true").option("encoding", "UTF-8").option("multiLine", "true")
         .option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("emptyValue", "")
+        .option("nullValue", "").option("emptyValue", marker)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
         .csv(path)
     )
+    return raw.select(*[
+        F.when(F.col(c) == marker, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns
+    ])
 
 
 # ------------------------------------------------------------ reports
