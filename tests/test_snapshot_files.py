@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from stockrecon.plans import files as file_jobs
-from tests import reference_files as ref
+from tests import plain_reading as ref
 
 AS_OF = dt.datetime(2026, 2, 3, 9, 0)
 
