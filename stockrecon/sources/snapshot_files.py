@@ -60,15 +60,21 @@ class ExportRoot:
         return "file:" + root
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """A file's modification instant as a zone-less time in UTC, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
+
+
 def list_files(spark: SparkSession, export: ExportRoot) -> DataFrame:
-    """File listing without contents: relative path and modification time."""
+    """File listing without contents: relative path and modification time (UTC)."""
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", export.glob)
         .load(export.root)
         .select(_relative(F.col("path"), export).alias("file_path"),
-                F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"))
+                utc_wall_clock(F.col("modificationTime")).alias("modified_ts"))
     )
 
 
@@ -86,6 +92,8 @@ def folder_of(file_path: Column) -> Column:
 
 def read_file_text(spark: SparkSession, export: ExportRoot) -> DataFrame:
     """One row per file: path, modification time, detected charset and decoded text."""
+    # Code page 949 is outside the charsets Spark accepts by default.
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -97,7 +105,7 @@ def read_file_text(spark: SparkSession, export: ExportRoot) -> DataFrame:
         F.decode(F.col("content"), KOREAN_CODEPAGE))
     return raw.select(
         _relative(F.col("path"), export).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_ts"),
         F.when(valid_utf8, F.lit("utf-8")).otherwise(F.lit("cp949")).alias("charset"),
         F.regexp_replace(text, "^﻿", "").alias("text"),
     )
