@@ -1,0 +1,17 @@
+"""Intermediate tables on the storage that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stockrecon.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's shared work folder and read it back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    """
+    path = f"{work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
