@@ -6,10 +6,13 @@ Each function reads whole tables below ``base`` and returns one row per document
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.llm import exact_dedup, quality_rules, sharding, simhash
+from stockrecon.llm import (
+    bpe, exact_dedup, line_dedup, packing, pii, quality_model, quality_rules, repeated_passages, sharding, simhash)
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -56,3 +59,62 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Find every document's copies: the one that stays, and how many there are."""
     return exact_dedup.find_copies(documents(spark, base), carry=["doc_id"])
+
+
+def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode its tokens again; digests stand for both."""
+    path = word_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(documents(spark, base), path, carry=["doc_id"])
+    size = (F.octet_length("tokens") / 4).cast("long")
+    sized = encoded.select("doc_id", size.alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    decoded = bpe.decode(sized, path, carry=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack every document's tokens, with an end mark, into sequences of 4096 tokens."""
+    return pack_texts(documents(spark, base), tokenizer_dir)
+
+
+def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """Where each piece of each document goes, with the CRC-32 of its token ids."""
+    encoded = bpe.encode(docs, word_vocabulary(tokenizer_dir), carry=["doc_id"])
+    end = F.lit(end_id.to_bytes(4, "little"))
+    ended = encoded.select("doc_id", F.concat("tokens", end).alias("tokens"))
+    pieces = packing.cut_pieces(ended, F.octet_length("tokens") / 4, capacity)
+    ids = F.substring("tokens", F.col("start").cast("int") * 4 + 1, F.col("length").cast("int") * 4)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"))
+    return packing.pack(pieces, F.struct("doc_id", "piece"), capacity)
+
+
+def pseudonymised_documents(spark: SparkSession, base: str, key: str = "demonstration key") -> DataFrame:
+    """Every document with its personal values replaced; ``n_values`` counts them. Pass a secret key of your own."""
+    return pii.pseudonymise(documents(spark, base).select("doc_id", "text"), key, count_col="n_values")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line with at most one word changed."""
+    return line_dedup.drop_repeated_lines(documents(spark, base).select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document repeats earlier documents in stretches of 50 bytes, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, base), threshold=50, carry=["doc_id"])
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's quality with a model that learns from two thirds of the labels."""
+    def held_out(doc_id: Column) -> Column:
+        return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % 3 == 1
+
+    docs = documents(spark, base)
+    labels = spark.read.parquet(f"{base}/labels.parquet").where(~held_out(F.col("doc_id")))
+    scored = quality_model.score(docs, quality_model.train(docs, labels), carry=["doc_id"])
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def word_vocabulary(tokenizer_dir: str | None) -> str:
+    """The word-level vocabulary in ``tokenizer_dir``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

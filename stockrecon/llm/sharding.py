@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockrecon.llm.numbering import number_rows
+
 
 @dataclass(frozen=True)
 class Node:
@@ -82,15 +84,9 @@ def assign_shards(docs: DataFrame, tree: Node, id_col: str = "doc_id", rows_per_
     """
     key = F.col(id_col)
     blocks = docs.select(id_col).count() // (rows_per_block * _leaves(tree)) + 1
-    placed = docs.withColumns({"shard": place(key, tree),
-                               "__block": F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks))})
-    block = ["shard", "__block"]
-    counts = placed.groupBy(*block).agg(F.count("*").alias("__rows"))
-    before = Window.partitionBy("shard").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*block, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
-    rank = F.row_number().over(Window.partitionBy(*block).orderBy(key))
-    return (placed.withColumn("slot", rank - 1).join(starts, block)
-            .withColumn("slot", (F.col("slot") + F.col("__start")).cast("long")).drop("__block", "__start"))
+    placed = docs.withColumn("shard", place(key, tree))
+    block = F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks))
+    return number_rows(placed, ["shard"], block, key, "slot")
 
 
 def _leaves(node: Node) -> int:
