@@ -23,25 +23,20 @@ MIN_WORDS = 5
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each line with enough words: where it stands, its words and a hash of them."""
+    """Every line: where it stands (``at``) and its text."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
-    return (lines.withColumn("words", words(F.col("text"))).where(F.size("words") >= MIN_WORDS)
-            .select(F.struct("doc", "line").alias("at"), "words",
-                    F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit("b"), F.col("words")).alias("b")).alias("key")))
+    return lines.select(F.struct("doc", "line").alias("at"), "text")
 
 
-def half_keys(w: Column) -> Column:
-    """Hashes that two lines share if one word at most tells them apart.
+def half_keys(w: Column, shorter: Column) -> Column:
+    """Hashes of the first half of ``shorter`` words, and of as many as make up the rest, from the end.
 
-    The change lies in one half of the longer line, so the other half is equal. Halves
-    are those of the shorter line, which is this one or has one word less.
+    If one word at most tells two lines apart, it lies in one half of the longer line, so
+    they share the other half, taken by the length of the shorter one.
     """
-    def halves(shorter: Column) -> list[Column]:
-        half = F.floor(shorter / 2).cast("int")
-        return [F.xxhash64(shorter, F.lit("head"), F.slice(w, 1, half)),
-                F.xxhash64(shorter, F.lit("tail"), F.slice(w, -half, half))]
-
-    return F.array(*halves(F.size(w)), *halves(F.size(w) - 1))
+    half = F.floor(shorter / 2).cast("int")
+    return F.struct(F.xxhash64(shorter, F.lit("head"), F.slice(w, 1, half)).alias("a"),
+                    F.xxhash64(shorter, F.lit("tail"), F.slice(w, half - shorter, shorter - half)).alias("b"))
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
@@ -80,15 +75,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Earlier means a smaller id, or the same id and a smaller line number. All lines are
     judged on the input, not on what is left of it.
     """
-    with_words = corpus_lines(docs, id_col, text_col)
-    lines = stored(with_words.select("at", "key", half_keys(F.col("words")).alias("halves")), "lines")
+    texts = corpus_lines(docs, id_col, text_col)
+    keys = F.when(F.size("words") >= MIN_WORDS, F.struct(
+        half_keys(F.col("words"), F.size("words")).alias("key"), half_keys(F.col("words"), F.size("words") - 1).alias("less")))
+    lines = stored(texts.select("at", words(F.col("text")).alias("words")).select("at", keys.alias("k"))
+                   .where("k is not null").select("at", "k.*"), "lines")
 
     # Only lines that share a half with another line can have a neighbour.
-    halves = lines.select(F.col("key.a").alias("a"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high")
-    likely = halves.join(shared, "half", "left_semi").select("a").distinct()
-    candidates = stored(with_words.join(likely, F.col("key.a") == F.col("a"), "left_semi")
-                        .groupBy("key").agg(F.min("at").alias("at"), F.first("words").alias("words")), "candidate-lines")
+    halves = lines.select("key", F.explode(F.array("key.a", "key.b", "less.a", "less.b")).alias("half"))
+    shared = (halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+              .where("low != high").select("half"))
+    likely = halves.join(shared, "half", "left_semi").select("key").distinct()
+    firsts = stored(lines.groupBy("key").agg(F.min("at").alias("first")), "first-lines")
+    wanted = firsts.join(likely, "key").select("key", F.col("first").alias("at"))
+    candidates = stored(wanted.join(texts, "at").select("key", "at", words(F.col("text")).alias("words"))
+                        .dropDuplicates(["key"]), "candidate-lines")
 
     # All lines that share a member are neighbours of each other, so the earliest one decides.
     members = neighbourhood(candidates)
@@ -99,8 +100,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = (pairs.join(original, "first").join(candidates, "key")
             .where(one_word_apart(F.col("words"), F.col("original"))).select("key", F.lit(True).alias("near")).distinct())
 
-    firsts = lines.groupBy("key").agg(F.min("at").alias("first")).join(near, "key", "left")
-    return (lines.join(firsts, "key").where(F.col("near") | (F.col("at") != F.col("first")))
+    return (lines.join(firsts.join(near, "key", "left"), "key").where(F.col("near") | (F.col("at") != F.col("first")))
             .select("at.doc", "at.line").distinct())
 
 

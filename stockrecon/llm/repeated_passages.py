@@ -25,7 +25,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.llm.storage import stored
@@ -212,10 +212,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                       .mapInArrow(_settle, "doc long, place long, settled boolean"), "repeated-anchors")
 
     open_places = repeated.where("not settled").groupBy("doc").agg(F.collect_set("place").alias("places"))
-    strings = stored(bodies.join(open_places, "doc").select("doc", "body", "places")
-                     .mapInArrow(_rank_strings(threshold), "rank long, doc long, place long"), "open-strings")
-    first = strings.groupBy("rank").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    more = strings.join(first, "rank").where("first < doc").select("doc", "place")
+    strings = (bodies.join(open_places, "doc").select("doc", "body", "places")
+               .mapInArrow(_rank_strings(threshold), "rank long, doc long, place long"))
+    first = F.min("doc").over(Window.partitionBy("rank"))
+    more = stored(strings.withColumn("first", first).where("first < doc").select("doc", "place"), "repeated-strings")
 
     places = (repeated.where("settled").select("doc", "place").union(more)
               .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("place").alias("__places")))

@@ -148,22 +148,24 @@ def link_fingerprints(prints: DataFrame, radius: int, cell_rows: int = 30_000) -
     mine = F.struct(F.col("grp"), F.pmod(F.xxhash64("fingerprint"), F.col("splits")).cast("int").alias("part"))
     others = F.flatten(F.transform("near", lambda n: F.transform(
         F.sequence(F.lit(0), n["splits"] - 1), lambda p: F.struct(n["grp"].alias("grp"), p.alias("part")))))
-    dealt = (prints.join(F.broadcast(cells), "ones").withColumn("mine", mine)
-             .select("fingerprint", "mine", F.explode(others).alias("other"))
-             .select("fingerprint", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
+    # A cell travels as one row, its fingerprints packed in an array.
+    packed = (prints.join(F.broadcast(cells), "ones").groupBy(mine.alias("mine"))
+              .agg(F.collect_list("fingerprint").alias("values"), F.flatten(F.collect_set(others)).alias("others")))
+    dealt = (packed.select("mine", "values", F.explode(F.array_distinct("others")).alias("other"))
+             .select("values", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
                      (F.col("mine") <= F.col("other")).alias("is_low")))
+    n_pairs = sum(splits[g] * splits[h] for _, g, _, near in {x[1]: x for x in plan}.values() for h in near)
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        values = cell["fingerprint"].to_numpy(np.int64)
-        low = cell["is_low"].to_numpy(bool)
-        first, second = np.flatnonzero(low), np.flatnonzero(~low)
-        if not len(second):  # a cell with itself
-            second = first
-        x = values.view(np.uint64)
-        pairs = ((first[a], second[b]) for a, b in close_pairs(x[first], x[second], radius))
+        """The pair's lower cell, and the other one unless a cell meets itself."""
+        parts = [np.asarray(v, np.int64) for v in cell.sort_values("is_low", ascending=False)["values"]]
+        values = np.concatenate(parts)
+        x, offset = values.view(np.uint64), len(parts[0]) if len(parts) > 1 else 0
+        pairs = ((a, b + offset) for a, b in close_pairs(x[:len(parts[0])], x[offset:], radius))
         return pd.DataFrame(spanning_links(values, pairs), columns=["a", "b"])
 
-    return dealt.groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    # One task for each pair of cells or so: they are small rows with much work.
+    return dealt.repartition(max(n_pairs, 1), "low", "high").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
