@@ -4,8 +4,8 @@
 task; a group that holds a third of the data then runs on one core.  Here the
 rows are range-partitioned on (group, order) instead, so a large group is
 spread over many balanced partitions.  Each partition numbers its rows in
-sorted order, a small table of per-(partition, group) counts gives each
-slice's offset (a running sum over partitions, in partition order), and the
+sorted order and is stored, so that the counts and the result see the same
+slices; a small table of per-(partition, group) counts gives each slice's offset (a running sum over partitions, in partition order), and the
 row number is the offset plus the position inside the slice.
 """
 
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockrecon.sinks.tables import stored
+
 
 def _names(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -30,11 +32,12 @@ def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence
     a window function.
     """
     sort_keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    numbered = (
+    numbered = stored(
         df.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("_seq", F.monotonically_increasing_id()),
+        "ordered",
     )
     slices = numbered.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")

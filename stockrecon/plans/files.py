@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockrecon.operators import catalog as cat
-from stockrecon.operators import drift
-from stockrecon.sinks.files import save_processed_files
+from stockrecon.operators import drift, report
+from stockrecon.sinks.files import save_processed_files, write_csv_with_bom
+from stockrecon.sinks.tables import stored
 from stockrecon.sources import snapshot_files as sf
 from stockrecon.sources.snapshot_files import ExportRoot
 
@@ -60,10 +61,8 @@ def _compare(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     })
 
 
-def latest_pairs(spark: SparkSession, root: str, as_of: dt.datetime,
-                 failed: DataFrame) -> DataFrame:
+def latest_pairs(latest: DataFrame, failed: DataFrame) -> DataFrame:
     """Per folder, its newest file and the one before, unless either failed to load."""
-    latest = cat.latest_snapshots(cat.snapshot_catalog(file_listing(spark, root), as_of), 2)
     bad = latest.join(failed.select("file_path"), "file_path").select("folder").distinct()
     today = latest.where(F.col("rank") == 1).select(
         "folder", "snapshot_ts", F.col("file_path").alias("today_file"))
@@ -90,24 +89,47 @@ def _with_rank(changed: DataFrame) -> DataFrame:
     return drift.ranked_changes(changed, PAIR)
 
 
-def flagship_changes(spark: SparkSession, root: str, as_of: dt.datetime
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Comparison (all rows) of each folder's newest pair, and its failed files."""
-    rows, failed = ingest(spark, root)
-    pairs = latest_pairs(spark, root, as_of, failed)
-    return _compare(rows, pairs), failed
+def newest_comparison(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """Comparison (all rows) of each folder's two newest files.
+
+    The files are chosen from the listing, and only those are opened: two for each folder.
+    """
+    latest = cat.latest_snapshots(cat.snapshot_catalog(file_listing(spark, root), as_of), 2)
+    chosen = latest.collect()
+    latest = spark.createDataFrame(chosen, latest.schema)
+    rows, failed = sf.ingest(sf.read_file_text(spark, ExportRoot(root), [r.file_path for r in chosen]))
+    return stored(_compare(rows, latest_pairs(latest, failed)), "file-comparison")
+
 
+def drift_report(spark: SparkSession, root: str, as_of: dt.datetime, out_dir: str | None = None,
+                 receivers: DataFrame | None = None,
+                 link_template: str = "https://example.invalid/product/{prod_cd}") -> DataFrame:
+    """Changed products of each folder's two newest files, ranked within direction.
 
-def drift_report(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
-    """Changed products of each folder's two newest files, ranked within direction."""
-    comparison, _ = flagship_changes(spark, root, as_of)
-    ranked = _with_rank(drift.changed_items(comparison))
-    return ranked.select(*FILE_DRIFT_COLUMNS, "direction", "rank")
+    With ``out_dir`` the run also writes, for each folder, a ``summary`` row, the Markdown
+    text in ``reports``, its changes as CSV in ``changes`` and an alert in ``alerts`` if
+    anything changed and ``receivers`` (``folder, dm_receiver``) names somebody. A rerun
+    replaces them.
+    """
+    comparison = newest_comparison(spark, root, as_of)
+    ranked = _with_rank(drift.changed_items(comparison)).select(*FILE_DRIFT_COLUMNS, "direction", "rank")
+    if out_dir is None:
+        return ranked
+    ranked = stored(ranked, "file-changes")
+    summary = drift.drift_summary(comparison, OUT_PAIR)
+    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+    lines = report.format_change_rows(ranked, link_template)
+    report.report_documents(summary, lines, OUT_PAIR).write.mode("overwrite").parquet(f"{out_dir}/reports")
+    changes = ranked.withColumn("folder_name", F.replace("folder", F.lit("/"), F.lit("_")))
+    write_csv_with_bom(changes, f"{out_dir}/changes", partition_cols=["folder_name"], order_cols=["direction", "rank"])
+    if receivers is None:
+        receivers = spark.createDataFrame([], "folder string, dm_receiver string")
+    report.alert_outbox(summary, receivers, OUT_PAIR, ["folder"]).write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    return ranked
 
 
 def file_drift_summary(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
-    comparison, _ = flagship_changes(spark, root, as_of)
-    return drift.drift_summary(comparison, OUT_PAIR).select(
+    return drift.drift_summary(newest_comparison(spark, root, as_of), OUT_PAIR).select(
         *OUT_PAIR, "compared", "changed", "changed_pct", "mean_change", "max_change",
         "min_change", "increases", "decreases")
 
@@ -121,10 +143,9 @@ def file_drift_history(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_by_date(spark: SparkSession, root: str, target_date: dt.date) -> DataFrame:
     """Rows of the files whose report date is ``target_date``, last row always dropped."""
-    rows, _ = ingest(spark, root, footer="always")
-    labels = sf.label_files(file_listing(spark, root)).where(
-        F.col("report_date") == F.lit(target_date)).select("file_path")
-    return rows.join(labels, "file_path", "left_semi")
+    dated = sf.label_files(file_listing(spark, root)).where(F.col("report_date") == F.lit(target_date))
+    paths = [r.file_path for r in dated.select("file_path").collect()]
+    return sf.ingest(sf.read_file_text(spark, ExportRoot(root), paths), footer="always")[0]
 
 
 def ingest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +241,7 @@ def clean_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
         ).otherwise(c),
     )
     out = kept.select("file_path", "line_no", "header_line",
-                      F.array_join(F.slice(quoted, 1, F.col("n_cols")), ",").alias("row_text"))
+                      F.array_join(quoted, ",").alias("row_text"))
     if out_dir is not None:
         save_processed_files(out, out_dir, header_col="header_line")
     return out.drop("header_line")

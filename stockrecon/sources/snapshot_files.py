@@ -9,8 +9,8 @@ English one.
 
 The reader is a single pass with no join and no shuffle: each file is one
 row (``binaryFile``), decoded in the JVM (valid UTF-8 as UTF-8, anything else
-as code page 949), split into lines, and each line is parsed with
-``from_csv`` next to its own file's header, so columns are matched by header
+as code page 949), split into lines, and each line is split into
+cells, however many, next to its own file's header, so columns are matched by header
 name and files of different layouts never mix positions.  A file is handled
 by one task; files are the unit of export and are bounded in size.
 """
@@ -27,9 +27,8 @@ from stockrecon.functions.dates import snapshot_label
 from stockrecon.functions.quantity import coerce_quantity
 
 KOREAN_CODEPAGE = "x-windows-949"
-MAX_COLUMNS = 12
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_CELLS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
+# A cell after its comma: quoted, with doubled quotes inside, or plain.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 # Header names of each canonical column, Korean layout first, then the older
 # English layout.
@@ -90,16 +89,21 @@ def folder_of(file_path: Column) -> Column:
                        F.split_part(file_path, F.lit("/"), F.lit(2)))
 
 
-def read_file_text(spark: SparkSession, export: ExportRoot) -> DataFrame:
-    """One row per file: path, modification time, detected charset and decoded text."""
+def read_file_text(spark: SparkSession, export: ExportRoot, only: list[str] | None = None) -> DataFrame:
+    """One row per file: path, modification time, detected charset and decoded text.
+
+    ``only`` names the files to open (relative to the root); others are not read.
+    """
     # Code page 949 is outside the charsets Spark accepts by default.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", export.glob)
-        .load(export.root)
+        .load([f"{export.root.rstrip('/')}/{path}" for path in only] if only else export.root)
     )
+    if only is not None and not only:
+        raw = raw.where(F.lit(False))
     valid_utf8 = F.expr("is_valid_utf8(cast(content AS STRING))")
     text = F.when(valid_utf8, F.decode(F.col("content"), "UTF-8")).otherwise(
         F.decode(F.col("content"), KOREAN_CODEPAGE))
@@ -129,18 +133,14 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse(line: Column) -> Column:
-    return F.from_csv(line, _CELLS_SCHEMA, CSV_OPTIONS)
-
-
-def _as_array(parsed: Column) -> Column:
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
-
+def cells_of(line: Column) -> Column:
+    """The cells of one CSV line as an array of any width; empty cells are null."""
+    def unquote(cell: Column) -> Column:
+        inner = F.regexp_extract(cell, '^"(.*)"[^"]*$', 1)
+        return F.when(cell.startswith('"') & cell.rlike('^".*"'), F.replace(inner, F.lit('""'), F.lit('"'))) \
+            .when(cell != "", cell)
 
-def with_cells(df: DataFrame, line_col: str, out: str) -> DataFrame:
-    """Parse ``line_col`` once into a struct, then expose its cells as an array."""
-    return (df.withColumn("_parsed", _parse(F.col(line_col)))
-            .withColumn(out, _as_array(F.col("_parsed"))).drop("_parsed"))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1)), unquote)
 
 
 def _header_index(header: Column, names: tuple[str, ...]) -> Column:
@@ -156,16 +156,12 @@ def parsed_rows(files: DataFrame) -> DataFrame:
     """Data lines with their cells mapped to canonical columns by header name.
 
     Columns: ``file_path, modified_ts, charset, line_no, last_line_no, line,
-    cells, has_accuracy, n_cols`` (header width) and the six canonical text
-    columns (null where the file
-    lacks the column).  Empty cells are null; cell text is kept exactly.
+    cells, has_accuracy`` and the six canonical text columns (null where the
+    file lacks the column or the line ends before it).  Empty cells are null; cell text is kept exactly.
     """
     lines = F.split(F.col("text"), "\r?\n")
-    with_header = with_cells(files.withColumn("header_line", F.element_at(lines, 1)),
-                             "header_line", "_header_raw")
-    with_header = with_header.withColumn(
-        "_header", F.transform(F.col("_header_raw"), lambda c: F.trim(c))
-    ).drop("_header_raw")
+    with_header = files.withColumn("header_line", F.element_at(lines, 1)).withColumn(
+        "_header", F.transform(cells_of(F.col("header_line")), lambda c: F.trim(c)))
     exploded = (
         with_header.withColumn(
             "_lines",
@@ -178,16 +174,15 @@ def parsed_rows(files: DataFrame) -> DataFrame:
         .where(F.col("_pos") > 0)
         .withColumn("line_no", (F.col("_pos") + 1).cast("int"))
     )
-    exploded = with_cells(exploded, "line", "cells")
+    exploded = exploded.withColumn("cells", cells_of(F.col("line")))
     mapped = {
-        name: F.element_at(F.col("cells"), _header_index(F.col("_header"), names))
+        name: F.get(F.col("cells"), _header_index(F.col("_header"), names) - 1)
         for name, names in HEADER_NAMES.items()
     }
     has_acc = _header_index(F.col("_header"), HEADER_NAMES["accuracy_text"]).isNotNull()
     return exploded.select(
         "file_path", "modified_ts", "charset", "header_line", "line_no", "last_line_no", "line",
         "cells", has_acc.alias("has_accuracy"),
-        F.size(F.filter(F.col("_header"), lambda h: h.isNotNull())).alias("n_cols"),
         *[col.alias(name) for name, col in mapped.items()],
     )
 

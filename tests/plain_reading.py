@@ -11,7 +11,7 @@ import csv
 import datetime as dt
 import os
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 
@@ -68,19 +68,15 @@ def qty(text):
     return v if abs(v) < Decimal(10) ** 15 else Decimal(0)
 
 
-def accuracy(cms, physical) -> float:
-    cms, physical = float(cms), float(physical)
-    if cms == 0 and physical == 0:
+def accuracy(book, physical) -> float:
+    """Share of the smaller quantity in the larger one, in percent with one decimal."""
+    small, large = sorted([float(book), float(physical)])
+    if small == large and large >= 0:
         return 100.0
-    if cms == 0 or physical == 0:
+    if small <= 0:
         return 0.0
-    if cms < 0 or physical < 0:
-        return 0.0
-    low, high = min(cms, physical), max(cms, physical)
-    value = round(low / high * 100, 1)
-    if value >= 100 and low != high:
-        value = 99.9
-    return value
+    percent = Decimal(small / large * 100).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN)
+    return float(min(percent, Decimal("99.9")))
 
 
 def label(path: str, modified: dt.datetime) -> dt.datetime:

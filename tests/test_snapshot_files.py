@@ -87,3 +87,43 @@ def test_flagship_ranks_are_dense_per_direction(spark, exported):
         ordered = sorted(rs, key=lambda r: r.rank)
         keys = [(-r.change_abs, r.prod_cd or "") for r in ordered]
         assert keys == sorted(keys)
+
+
+def write_export(root, name, lines):
+    path = os.path.join(root, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+
+
+def test_cells_of_wide_files_blank_headers_and_long_rows(spark, tmp_path):
+    extra = ",".join(f"x{i}" for i in range(9))
+    write_export(tmp_path, "a/b/wide.csv", [f"prod_cd,,{extra},cms_total_qty,wms_total_qty,일치율", f"A,,{extra},7,8,50%",
+                                           "," * 13, "," * 12 + "9,", 'B,"x, ""y""",1'])
+    write_export(tmp_path, "a/b/narrow.csv", ["prod_cd,prod_nm", 'C,n,10,"10,5",spill'])
+    root = str(tmp_path)
+    rows = {(r.file_path, r.line_no): r for r in file_jobs.normalize_headers(spark, root).collect()}
+    wide = rows["a/b/wide.csv", 2]
+    assert (wide.prod_cd, wide.cms_qty, wide.wms_qty, wide.accuracy_text) == ("A", "7", "8", "50%")
+    assert rows["a/b/wide.csv", 5].cms_qty is None
+    kept = {(r.file_path, r.line_no): r.row_text for r in file_jobs.clean_csv(spark, root).collect()}
+    assert kept == {("a/b/wide.csv", 2): f"A,,{extra},7,8,50%", ("a/b/wide.csv", 4): "," * 12 + "9,",
+                    ("a/b/wide.csv", 5): 'B,"x, ""y""",1', ("a/b/narrow.csv", 2): 'C,n,10,"10,5",spill'}
+
+
+def test_the_report_writes_its_four_outputs(spark, tmp_path):
+    header = "prod_cd,prod_nm,cms_total_qty,wms_total_qty,waiting_qty"
+    root, out = str(tmp_path / "exports"), str(tmp_path / "out")
+    for site, today in (("one", "A,a,10,5,0"), ("two", "A,a,10,10,0")):
+        write_export(root, f"s/{site}/2026-02/Stock_2026-02-02_0800.csv", [header, "A,a,10,10,0"])
+        write_export(root, f"s/{site}/2026-02/Stock_2026-02-03_0800.csv", [header, today])
+    receivers = spark.createDataFrame([("s/one", "kim"), ("s/two", "lee")], "folder string, dm_receiver string")
+    for _ in range(2):
+        changed = file_jobs.drift_report(spark, root, AS_OF, out, receivers)
+        assert [(r.folder, r.prod_cd, r.change) for r in changed.collect()] == [("s/one", "A", -50.0)]
+        summary = spark.read.parquet(f"{out}/summary")
+        assert sorted((r.folder, r.compared, r.changed) for r in summary.collect()) == [("s/one", 1, 1), ("s/two", 1, 0)]
+        bodies = {r.folder: r.body for r in spark.read.parquet(f"{out}/reports").collect()}
+        assert "**[A]" in bodies["s/one"] and "No product changed" in bodies["s/two"]
+        assert [r.dmReceiver for r in spark.read.parquet(f"{out}/alerts").collect()] == ["kim"]
+        assert [r.folder_name for r in spark.read.option("header", True).csv(f"{out}/changes").collect()] == ["s_one"]

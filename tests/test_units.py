@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy
 from stockrecon.functions.dates import snapshot_label
 from stockrecon.functions.quantity import coerce_quantity
 from stockrecon.operators import drift
+from stockrecon.operators.ranking import ordered_row_number
 from stockrecon.sources.jdbc import Database, Split, jdbc_options
+from tests.plain_reading import accuracy as exact_accuracy
 
 ACCURACY_CASES = [
     (0, 0, 0, 100.0), (None, 0, 0, 100.0), (0, 3, -3, 100.0), (5, 0, 0, 0.0),
@@ -20,18 +23,6 @@ ACCURACY_CASES = [
 ]
 
 
-def python_accuracy(b, w, q):
-    cms = float(b or 0)
-    phys = float(w or 0) + float(q or 0)
-    if cms == 0 and phys == 0:
-        return 100.0
-    if cms == 0 or phys == 0 or cms < 0 or phys < 0:
-        return 0.0
-    lo, hi = min(cms, phys), max(cms, phys)
-    v = round(lo / hi * 100, 1)
-    return 99.9 if v >= 100 and lo != hi else v
-
-
 def test_accuracy_hand_cases(spark):
     df = spark.createDataFrame(ACCURACY_CASES, "b long, w long, q long, expected double")
     got = df.select(accuracy(F.col("b"), F.col("w") + F.col("q")).alias("a"), "expected")
@@ -44,7 +35,7 @@ def test_accuracy_matches_python_rounding_on_ties(spark):
     pairs += [(2000, k) for k in range(1, 2000, 7)]
     df = spark.createDataFrame(pairs, "b long, p long")
     got = df.select("b", "p", accuracy(F.col("b"), F.col("p")).alias("a")).collect()
-    bad = [(r.b, r.p, r.a) for r in got if r.a != python_accuracy(r.b, r.p, 0)]
+    bad = [(r.b, r.p, r.a) for r in got if r.a != exact_accuracy(r.b, r.p)]
     assert not bad, bad[:5]
 
 
@@ -125,3 +116,15 @@ def test_jdbc_options():
         Database("oracle", "h", "d").url()
     with pytest.raises(ValueError):
         jdbc_options(db, query="SELECT 1", split=Split("a", "0", "1", 2))
+
+
+def test_row_numbers_do_not_need_a_reused_shuffle(spark):
+    rows = spark.range(20_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("v"))
+    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            got = ordered_row_number(rows, ["g"], [F.col("v").asc()])
+            assert got.exceptAll(expected).count() == 0 and got.count() == 20_000
+        finally:
+            spark.conf.set("spark.sql.exchange.reuse", "true")
