@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Bytes of text that are encoded together; a longer text is a batch of its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 24 << 20
 #: Up to this character all Unicode versions agree on what is a letter. Words with later
 #: ones are split by the tokenizers library, whose version decides.
 LAST_SETTLED = "\u052f"
@@ -70,8 +71,6 @@ class Vocabulary:
 
     def pieces(self, word: bytes) -> list[bytes | int]:
         """What merges may join within a word: parts by the pattern, and ids of special tokens."""
-        if word.isalpha():  # ASCII letters only
-            return [word.lower()]
         text = word.decode()
         parts = self.special_split.split(text) if "<" in text else [text]
         found: list[bytes | int] = []
@@ -87,19 +86,22 @@ class Vocabulary:
                 found += [bytes(map(self.byte_of.__getitem__, p)) for p, _ in split]
         return found
 
+    def rank_pairs(self, symbols: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the pair that begins at each position ``at``, by binary search over the pair keys."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        key = symbols[at] << 32 | symbols[after]
+        found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        known = (self.keys[found] == key) & (piece[at] == piece[after]) & (after > at)
+        return np.where(known, self.ranks[found], NO_PAIR)
+
     def merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each piece as far as the ranks allow."""
-        done = []
+        done = [(piece[:0], symbols[:0], piece[:0])]
         place = np.arange(len(symbols))  # keeps the order once pieces finish at different rounds
+        rank = self.rank_pairs(symbols, piece, place) if len(symbols) else place
         while len(symbols):
-            key = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.full(len(symbols), NO_PAIR)
-            known = (self.keys[at] == key) & (piece[:-1] == piece[1:])
-            rank[:-1][known] = self.ranks[at[known]]
             starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
-            sizes = np.diff(np.r_[starts, len(symbols)])
-            lowest = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(symbols)]))
             open_ = lowest != NO_PAIR
             done.append((place[~open_], symbols[~open_], piece[~open_]))
             best = np.flatnonzero((rank == lowest) & open_)
@@ -109,36 +111,48 @@ class Vocabulary:
             best = best[nth % 2 == 0]
             symbols[best] = self.merged[rank[best]]
             open_[best + 1] = False
-            symbols, piece, place = symbols[open_], piece[open_], place[open_]
-        place, symbols, piece = (np.concatenate(x) for x in zip(*done)) if done else (symbols, symbols, piece)
+            moved = (np.cumsum(open_) - 1)[best]
+            symbols, piece, place, rank = symbols[open_], piece[open_], place[open_], rank[open_]
+            # Only the pairs with a merged symbol are new.
+            new = np.r_[moved, moved[moved > 0] - 1]
+            rank[new] = self.rank_pairs(symbols, piece, new)
+        place, symbols, piece = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(place)
         return symbols[order], piece[order]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each UTF-8 text."""
-        index: dict[bytes, int] = {}
-        words = [np.fromiter((index.setdefault(w, len(index)) for w in t.split()), np.int64) for t in texts]
+        index: defaultdict[bytes, int] = defaultdict()
+        index.default_factory = index.__len__  # a new word gets the next number
+        words = [np.fromiter(map(index.__getitem__, t.split()), np.int64) for t in texts]
         pieces, owner = [], []
         for i, word in enumerate(index):
-            found = self.pieces(word)
-            pieces += found
-            owner += [i] * len(found)
-        raw = [b"\0" if isinstance(p, int) else p for p in pieces]
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        flat = np.frombuffer(b"".join(raw), np.uint8)
+            if word.isalpha():  # ASCII letters only
+                pieces.append(word.lower())
+                owner.append(i)
+            else:
+                found = self.pieces(word)
+                pieces += found
+                owner += [i] * len(found)
+        special = [i for i, p in enumerate(pieces) if p.__class__ is int]
+        ids = [pieces[i] for i in special]
+        for i in special:
+            pieces[i] = b"\0"
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        flat = np.frombuffer(b"".join(pieces), np.uint8)
         symbols, ends = self.inner[flat], np.cumsum(sizes) - 1
         symbols[ends] = self.final[flat[ends]]
-        special = [i for i, p in enumerate(pieces) if isinstance(p, int)]
-        symbols[ends[special]] = [pieces[i] for i in special]
-        symbols, piece = self.merge(symbols, np.repeat(np.arange(len(raw)), sizes))
+        symbols[ends[special]] = ids
+        symbols, piece = self.merge(symbols, np.repeat(np.arange(len(pieces)), sizes))
 
         counts = np.bincount(np.array(owner, np.int64)[piece], minlength=len(index))
         first = np.cumsum(counts) - counts
+        symbols = symbols.astype("<u4")
         out = []
         for w in words:
             n = counts[w]
             shift = np.repeat(first[w] - (np.cumsum(n) - n), n)
-            out.append(symbols[shift + np.arange(len(shift))].astype("<u4"))
+            out.append(symbols[shift + np.arange(len(shift))])
         return out
 
     def decode(self, ids: np.ndarray) -> str:
