@@ -93,9 +93,10 @@ def shouting(text: Column, percent: int = 30) -> Column:
     return 100 * capitals > percent * word_chars(text)
 
 
-def repeated_lines(text: Column, percent: int = 30) -> Column:
+def repeated_lines(text: Column, percent: int = 30, least: int = 5) -> Column:
+    """Many lines repeat; one or two repeated lines of a short text say nothing."""
     lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n"))
-    return 100 * duplicate_lines(text) > percent * lines
+    return let(duplicate_lines(text), lambda n: (n >= least) & (100 * n > percent * lines))
 
 
 BASE_RULES = (Rule("too_short", too_short), Rule("repetitive", repetitive))
