@@ -20,6 +20,9 @@ from stockrecon.llm.words import let, words
 from stockrecon.sinks.tables import stored
 
 MIN_WORDS = 5
+#: The hashes of a line's two halves name it; those of the line less one word find longer and shorter neighbours.
+KEY = ["head_key", "tail_key"]
+SHORTER = ["shorter_head", "shorter_tail"]
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,34 +31,59 @@ def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select(F.struct("doc", "line").alias("at"), "text")
 
 
-def half_keys(w: Column, shorter: Column) -> Column:
+def half_keys(w: Column, shorter: Column) -> tuple[Column, Column]:
     """Hashes of the first half of ``shorter`` words, and of as many as make up the rest, from the end.
 
     If one word at most tells two lines apart, it lies in one half of the longer line, so
     they share the other half, taken by the length of the shorter one.
     """
     half = F.floor(shorter / 2).cast("int")
-    return F.struct(F.xxhash64(shorter, F.lit("head"), F.slice(w, 1, half)).alias("a"),
-                    F.xxhash64(shorter, F.lit("tail"), F.slice(w, half - shorter, shorter - half)).alias("b"))
+    return (F.xxhash64(shorter, F.lit("head"), F.slice(w, 1, half)),
+            F.xxhash64(shorter, F.lit("tail"), F.slice(w, half - shorter, shorter - half)))
+
+
+def with_keys(lines: DataFrame) -> DataFrame:
+    """Add the hashes of a line's halves, which name the line, and those of the line less one word."""
+    n = F.size("words")
+    hashes = (*half_keys(F.col("words"), n), *half_keys(F.col("words"), n - 1))
+    return lines.withColumns(dict(zip((*KEY, *SHORTER), hashes)))
+
+
+def read_lines(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The words of the lines that ``wanted`` names by key and first place, one row for each key.
+
+    Every document is split once, however many of its lines are wanted. Where rows share an
+    id, the key tells which of them holds the line.
+    """
+    of_doc = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
+        F.collect_list(F.struct(*KEY, F.col("first").alias("at"))).alias("wanted"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: F.struct(
+        w.alias("w"), F.get(x, w["at"]["line"]).alias("text"))))
+    found = (texts.join(of_doc, "doc").select(F.explode(picked).alias("x"))
+             .select("x.w.at", words(F.col("x.text")).alias("words"), F.col("x.w").alias("w")))
+    same = (F.col(KEY[0]) == F.col("w")[KEY[0]]) & (F.col(KEY[1]) == F.col("w")[KEY[1]])
+    return (with_keys(found.where(F.size("words") >= MIN_WORDS)).where(same)
+            .select(*KEY, "at", "words").dropDuplicates(KEY))
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
-    """The hashed members of each line's deletion neighbourhood: ``key``, ``at``, ``member``."""
+    """The hashed members of each line's deletion neighbourhood: ``nr``, ``member``."""
     hashes = F.transform("words", lambda w, i: F.struct(
         i.alias("i"), F.xxhash64(w, i).alias("head"), F.xxhash64(w, F.size("words") - i).alias("tail")))
     zero = F.lit(0).cast("long")
     end = F.array(F.struct(F.size("words").alias("i"), zero.alias("head"), zero.alias("tail")))
-    steps = (lines.select("key", "at", F.size("words").alias("n"), hashes.alias("hashes"), end.alias("end"))
+    steps = (lines.select("nr", F.size("words").alias("n"), hashes.alias("hashes"), end.alias("end"))
              .withColumn("all_tails", F.aggregate("hashes", zero, lambda a, x: a.bitwiseXOR(x["tail"])))
-             .select("key", "at", "n", "all_tails", F.explode(F.concat("hashes", "end")).alias("step"))
-             .select("key", "at", "n", "all_tails", "step.*"))
-    so_far = Window.partitionBy("key").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+             .select("nr", "n", "all_tails", F.explode(F.concat("hashes", "end")).alias("step"))
+             .select("nr", "n", "all_tails", "step.*"))
+    so_far = Window.partitionBy("nr").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     run = steps.withColumns({"heads": F.bit_xor("head").over(so_far), "tails": F.bit_xor("tail").over(so_far)})
     before = F.col("heads").bitwiseXOR(F.col("head"))
     after = F.col("all_tails").bitwiseXOR(F.col("tails"))
     gap = F.xxhash64("i", before, after.bitwiseXOR(F.col("tail")), "n")
     without = F.when(F.col("i") < F.col("n"), F.xxhash64("i", before, after, F.col("n") - 1))
-    return run.select("key", "at", F.explode(F.array(gap, without)).alias("member")).where("member is not null")
+    return run.select("nr", F.explode(F.array(gap, without)).alias("member")).where("member is not null")
 
 
 def one_word_apart(a: Column, b: Column) -> Column:
@@ -75,32 +103,31 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Earlier means a smaller id, or the same id and a smaller line number. All lines are
     judged on the input, not on what is left of it.
     """
-    texts = corpus_lines(docs, id_col, text_col)
-    keys = F.when(F.size("words") >= MIN_WORDS, F.struct(
-        half_keys(F.col("words"), F.size("words")).alias("key"), half_keys(F.col("words"), F.size("words") - 1).alias("less")))
-    lines = stored(texts.select("at", words(F.col("text")).alias("words")).select("at", keys.alias("k"))
-                   .where("k is not null").select("at", "k.*"), "lines")
-
-    # Only lines that share a half with another line can have a neighbour.
-    halves = lines.select("key", F.explode(F.array("key.a", "key.b", "less.a", "less.b")).alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low != high").select("half"))
-    likely = halves.join(shared, "half", "left_semi").select("key").distinct()
-    firsts = stored(lines.groupBy("key").agg(F.min("at").alias("first")), "first-lines")
-    wanted = firsts.join(likely, "key").select("key", F.col("first").alias("at"))
-    candidates = stored(wanted.join(texts, "at").select("key", "at", words(F.col("text")).alias("words"))
-                        .dropDuplicates(["key"]), "candidate-lines")
+    split = corpus_lines(docs, id_col, text_col).select("at", words(F.col("text")).alias("words"))
+    lines = stored(with_keys(split.where(F.size("words") >= MIN_WORDS)).drop("words"), "lines")
+    firsts = stored(lines.groupBy(*KEY, *SHORTER).agg(F.min("at").alias("first")), "first-lines")
+
+    # Only lines that share a half with a different line can have a neighbour.
+    halves = firsts.select(F.xxhash64(*KEY).alias("id"), F.explode(F.array(*KEY, *SHORTER)).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    likely = halves.join(shared, "half", "left_semi").select("id").distinct()
+    wanted = firsts.withColumn("id", F.xxhash64(*KEY)).join(likely, "id", "left_semi").select(*KEY, "first")
+    # Numbered in the corpus's order, so that a number stands for a line and its place.
+    candidates = stored(read_lines(docs, wanted, id_col, text_col).orderBy("at")
+                        .select(F.monotonically_increasing_id().alias("nr"), *KEY, "words"), "candidate-lines")
 
     # All lines that share a member are neighbours of each other, so the earliest one decides.
-    members = neighbourhood(candidates)
-    earliest = (members.groupBy("member").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    members = neighbourhood(candidates.select("nr", "words"))
+    earliest = (members.groupBy("member").agg(F.min("nr").alias("first"), F.max("nr").alias("last"))
                 .where("first < last").select("member", "first"))
-    pairs = members.join(earliest, "member").where("first < at").select("key", "first").distinct()
-    original = candidates.select(F.col("at").alias("first"), F.col("words").alias("original"))
-    near = (pairs.join(original, "first").join(candidates, "key")
-            .where(one_word_apart(F.col("words"), F.col("original"))).select("key", F.lit(True).alias("near")).distinct())
-
-    return (lines.join(firsts.join(near, "key", "left"), "key").where(F.col("near") | (F.col("at") != F.col("first")))
+    pairs = members.join(earliest, "member").where("first < nr").select("nr", "first").distinct()
+    original = candidates.select(F.col("nr").alias("first"), F.col("words").alias("original"))
+    near = stored(pairs.join(original, "first").join(candidates, "nr")
+                  .where(one_word_apart(F.col("words"), F.col("original")))
+                  .select(*KEY, F.lit(True).alias("near")).distinct(), "near-lines")
+
+    judged = firsts.select(*KEY, "first").join(near, KEY, "left")
+    return (lines.select(*KEY, "at").join(judged, KEY).where(F.col("near") | (F.col("at") != F.col("first")))
             .select("at.doc", "at.line").distinct())
 
 
