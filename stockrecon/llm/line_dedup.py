@@ -26,8 +26,9 @@ SHORTER = ["shorter_head", "shorter_tail"]
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line: where it stands (``at``) and its text."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "text"))
+    """Every line: where it stands (``at``) and its text. A null text has one empty line."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(text, "\n")).alias("line", "text"))
     return lines.select(F.struct("doc", "line").alias("at"), "text")
 
 
@@ -59,9 +60,9 @@ def read_lines(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -
         F.collect_list(F.struct(*KEY, F.col("first").alias("at"))).alias("wanted"))
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: F.struct(
-        w.alias("w"), F.get(x, w["at"]["line"]).alias("text"))))
+        w.alias("w"), words(F.get(x, w["at"]["line"])).alias("words"))))
     found = (texts.join(of_doc, "doc").select(F.explode(picked).alias("x"))
-             .select("x.w.at", words(F.col("x.text")).alias("words"), F.col("x.w").alias("w")))
+             .select("x.w.at", "x.words", "x.w"))
     same = (F.col(KEY[0]) == F.col("w")[KEY[0]]) & (F.col(KEY[1]) == F.col("w")[KEY[1]])
     return (with_keys(found.where(F.size("words") >= MIN_WORDS)).where(same)
             .select(*KEY, "at", "words").dropDuplicates(KEY))
@@ -103,7 +104,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Earlier means a smaller id, or the same id and a smaller line number. All lines are
     judged on the input, not on what is left of it.
     """
-    split = corpus_lines(docs, id_col, text_col).select("at", words(F.col("text")).alias("words"))
+    # As the output of explode the words are found once; a filter would find them again.
+    split = corpus_lines(docs, id_col, text_col).select(
+        "at", F.explode_outer(F.array(words(F.col("text")))).alias("words"))
     lines = stored(with_keys(split.where(F.size("words") >= MIN_WORDS)).drop("words"), "lines")
     firsts = stored(lines.groupBy(*KEY, *SHORTER).agg(F.min("at").alias("first")), "first-lines")
 
