@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockrecon.operators import catalog as cat
 from stockrecon.operators import drift, report
 from stockrecon.sinks.files import save_processed_files, write_csv_with_bom
+from stockrecon.sinks.history import month_of
+from stockrecon.sinks.results import read_keyed, write_keyed
 from stockrecon.sinks.tables import stored
 from stockrecon.sources import snapshot_files as sf
 from stockrecon.sources.snapshot_files import ExportRoot
@@ -72,9 +75,8 @@ def latest_pairs(latest: DataFrame, failed: DataFrame) -> DataFrame:
     return today.join(prev, "folder").join(bad, "folder", "left_anti")
 
 
-def history_pairs(rows_files: DataFrame) -> DataFrame:
-    """Every loaded file paired with its folder's previous file (by time, then path)."""
-    files = rows_files.select("folder", "file_path", "snapshot_ts").distinct()
+def history_pairs(files: DataFrame) -> DataFrame:
+    """Every labelled file paired with its folder's previous file (by time, then path)."""
     w = Window.partitionBy("folder").orderBy("snapshot_ts", "file_path")
     return (
         files.select(
@@ -134,11 +136,22 @@ def file_drift_summary(spark: SparkSession, root: str, as_of: dt.datetime) -> Da
         "min_change", "increases", "decreases")
 
 
-def file_drift_history(spark: SparkSession, root: str) -> DataFrame:
-    """Changed products of every file against its folder's previous file."""
-    rows, _ = ingest(spark, root)
-    comparison = _compare(rows, history_pairs(rows))
-    return drift.changed_items(comparison).select(*FILE_DRIFT_COLUMNS)
+def file_drift_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Changed products of every file against its folder's previous file.
+
+    A file with a header only counts as an empty snapshot.  With ``out_dir`` the changes are
+    stored by folder and pair; a rerun replaces its folders whole, so no stale pair stays.
+    """
+    rows, failed = ingest(spark, root)
+    files = sf.label_files(file_listing(spark, root)).join(
+        failed.select("file_path"), "file_path", "left_anti")
+    pairs = history_pairs(files)
+    changed = drift.changed_items(_compare(rows, pairs)).select(*FILE_DRIFT_COLUMNS)
+    if out_dir is None:
+        return changed
+    folders = files.select("folder").distinct()
+    layout = write_keyed(stored(changed, "file-changes"), folders, f"{out_dir}/changes", ["folder"], [])
+    return read_keyed(spark, f"{out_dir}/changes", layout, []).select(*FILE_DRIFT_COLUMNS)
 
 
 def snapshot_by_date(spark: SparkSession, root: str, target_date: dt.date) -> DataFrame:
@@ -148,9 +161,27 @@ def snapshot_by_date(spark: SparkSession, root: str, target_date: dt.date) -> Da
     return sf.ingest(sf.read_file_text(spark, ExportRoot(root), paths), footer="always")[0]
 
 
-def ingest_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = ingest(spark, root)
-    return rows
+def ingest_snapshot_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every file under ``root`` as normalised rows.
+
+    With ``out_dir`` the rows are stored in ``history`` by folder, snapshot month and file, and
+    the files that failed in ``quarantine`` with their reason.  Ingesting a file again replaces
+    its rows, also when it now fails or holds none; files that have left ``root`` stay stored.
+    """
+    rows, failed = ingest(spark, root)
+    if out_dir is None:
+        return rows
+    failed.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    keys, path = ["folder", "month", "file_path"], f"{out_dir}/history"
+    files = sf.label_files(file_listing(spark, root)).select("folder", month_of(F.col("snapshot_ts")).alias("month"), "file_path")
+    try:  # a file without a date in its name may have moved to another month
+        before = spark.read.schema("folder string, month string, file_path string").parquet(path)
+        files = files.unionByName(before.distinct().join(files.select("file_path"), "file_path", "left_semi"))
+    except AnalysisException:  # the first run finds no history yet
+        pass
+    monthly = stored(rows.withColumn("month", month_of(F.col("snapshot_ts"))), "file-rows")
+    layout = write_keyed(monthly, stored(files.distinct(), "files"), path, keys, [])
+    return read_keyed(spark, path, layout, []).select(*rows.columns)
 
 
 # ------------------------------------------------------------ file-level steps
@@ -200,10 +231,16 @@ def coerce_quantity(spark: SparkSession, root: str) -> DataFrame:
         "file_path", "line_no", "q.column_name", "q.qty")
 
 
-def resolve_accuracy(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Accuracy of every data line of files that resolve, and the failed files."""
+def resolve_accuracy(spark: SparkSession, root: str, failed_dir: str | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Accuracy of every data line of files that resolve, and the failed files.
+
+    With ``failed_dir`` the failed files are written there with their path and reason.
+    """
     rows = sf.with_quantities(sf.parsed_rows(decoded(spark, root)))
     good, failed = sf.resolve_accuracy(rows)
+    if failed_dir is not None:
+        failed.write.mode("overwrite").parquet(failed_dir)
     return good.select("file_path", "line_no", "accuracy"), failed
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
 from stockrecon.operators import drift, position, quality, snapshot, trends
-from stockrecon.sinks.tables import write_quarantine
+from stockrecon.sinks.tables import stored, write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
 
@@ -36,13 +36,13 @@ def snapshot_rows(sources: Sources) -> DataFrame:
 def snapshot_history(spark: SparkSession, sources: Sources) -> DataFrame:
     """The snapshot rows of every scope and snapshot, computed once.
 
-    They are checkpointed to the session's checkpoint folder (shared storage
+    They are written as Parquet to the session's work folder (shared storage
     on a cluster), so both sides of every comparison read the stored rows
     and a lost executor never recomputes the position.  The partitioned,
     queryable history is written by the export job.
     """
     del spark
-    return snapshot_rows(sources).checkpoint(eager=True)
+    return stored(snapshot_rows(sources), "snapshots")
 
 
 def comparison(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -8,27 +8,26 @@ exactly the partitions it recomputes, so a rerun never duplicates rows.
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stockrecon.operators import drift, position, report, snapshot
 from stockrecon.plans import inventory
-from stockrecon.schemas import SNAPSHOT, extended
+from stockrecon.schemas import SNAPSHOT
 from stockrecon.session import work_dir
-from stockrecon.sinks.files import BOM, write_csv_with_bom
+from stockrecon.sinks.files import move_files, write_csv_with_bom
 from stockrecon.sinks.history import (
-    HISTORY_PARTITIONS,
+    read_history,
+    read_snapshots,
+    replace_snapshots,
     snapshot_stamp,
     with_partition_columns,
     write_snapshot_history,
 )
 from stockrecon.sinks.results import read_keyed, write_keyed
+from stockrecon.sinks.tables import stored
 from stockrecon.sources.tables import Sources, load_sources, loaded_within
 
 SCOPE = inventory.SCOPE
@@ -52,13 +51,13 @@ CHANGE_CSV_HEADERS = {
 }
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """When the daily jobs run (local time of the sites): export first, then report."""
+# Local times at which a scheduler starts the two daily jobs by default: the export
+# (``export_day``) first, then the report (``report_day``).
+EXPORT_AT = dt.time(8, 0)
+REPORT_AT = dt.time(8, 30)
 
-    export_at: dt.time = dt.time(8, 0)
-    report_at: dt.time = dt.time(8, 30)
-    time_zone: str = "Asia/Seoul"
+# Run time of ``export_current`` for callers that name none.
+CURRENT_RUN = dt.datetime(2026, 2, 2, 16, 0)
 
 
 # ------------------------------------------------------------ snapshot history
@@ -67,60 +66,64 @@ class Schedule:
 def snapshot_csv_copies(rows: DataFrame, out_dir: str) -> None:
     """One CSV per scope and snapshot: ``<comp>/<branch>/<YYYY-MM>/Stock_<stamp>.csv``.
 
-    UTF-8 with a byte-order mark and the Korean header.  Rows are clustered
-    by scope and snapshot and each task streams its files out in code order.
+    UTF-8 with a byte-order mark and the Korean header, rows in code order.  Spark writes
+    the files to a work folder, and they are then moved to their names, so ``out_dir`` may be
+    in any store that Spark can write.
     """
-    base = out_dir.replace("file:", "", 1)
-    headers = list(snapshot.SNAPSHOT_CSV_HEADERS.values())
-    cols = list(snapshot.SNAPSHOT_CSV_HEADERS)
-
-    def save(rows_iter):
-        handle, writer, current = None, None, None
-        for row in rows_iter:
-            key = (row["comp_cd"], row["branch_cd"], row["snapshot_ts"])
-            if key != current:
-                if handle is not None:
-                    handle.close()
-                current = key
-                folder = os.path.join(base, str(key[0]), str(key[1]),
-                                      key[2].strftime("%Y-%m"))
-                os.makedirs(folder, exist_ok=True)
-                name = key[2].strftime("Stock_%Y-%m-%d_%H%M.csv")
-                handle = open(os.path.join(folder, name), "w", encoding="utf-8", newline="")
-                handle.write(BOM)
-                writer = csv.writer(handle, lineterminator="\n")
-                writer.writerow(headers)
-            writer.writerow(["" if row[c] is None else row[c] for c in cols])
-        if handle is not None:
-            handle.close()
-
-    (
-        rows.repartition("comp_cd", "branch_cd", "snapshot_ts")
-        .sortWithinPartitions("comp_cd", "branch_cd", "snapshot_ts", "prod_cd")
-        .foreachPartition(save)
-    )
+    spark = rows.sparkSession
+    folders = ["comp_cd", "branch_cd", "month", "snapshot_id"]
+    written = work_dir(spark, "csv-parts")
+    stamped = with_partition_columns(rows).withColumn("code_order", F.col("prod_cd"))
+    write_csv_with_bom(
+        stamped.select(*snapshot.SNAPSHOT_CSV_HEADERS, "code_order", *folders), written,
+        partition_cols=folders, order_cols=["code_order"],
+        headers=snapshot.SNAPSHOT_CSV_HEADERS, one_file=True)
+    move_files(spark, written, out_dir,
+               lambda comp, branch, month, stamp: f"{comp}/{branch}/{month}/Stock_{stamp}.csv")
 
 
 def export_snapshots(spark: SparkSession, sources: Sources, history_dir: str,
                      csv_dir: str | None = None) -> DataFrame:
     """Score every scope's position at every snapshot in ``sources`` and store it."""
-    rows = inventory.snapshot_rows(sources)
+    rows = stored(inventory.snapshot_rows(sources), "export")
     write_snapshot_history(rows, history_dir)
     if csv_dir is not None:
-        snapshot_csv_copies(spark.read.parquet(history_dir), csv_dir)
-    return read_history(spark, history_dir)
-
-
-def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The stored snapshot rows (partition stamps dropped)."""
-    stored = extended(SNAPSHOT, ("month", StringType()), ("snapshot_id", StringType()))
-    return spark.read.schema(stored).parquet(history_dir).select(*snapshot.SNAPSHOT_COLUMNS)
+        snapshot_csv_copies(rows, csv_dir)
+    return rows
 
 
 def export_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export every snapshot of every scope into a fresh history; return the rows written."""
-    return export_snapshots(spark, load_sources(spark, base_dir), work_dir(spark, "history"),
-                            work_dir(spark, "snapshot-csv"))
+    history = work_dir(spark, "history")
+    export_snapshots(spark, load_sources(spark, base_dir), history, work_dir(spark, "snapshot-csv"))
+    return read_history(spark, history).select(*snapshot.SNAPSHOT_COLUMNS)
+
+
+def export_day(spark: SparkSession, sources: Sources, snapshot_ts: dt.datetime, history_dir: str,
+               csv_dir: str | None = None) -> DataFrame:
+    """Export one snapshot of every scope; the rest of the history is neither read nor written."""
+    # A range, as an equality would take the snapshot time out of the join keys.
+    one = sources.map_quantity_tables(
+        lambda _n, df: df.where(F.col("snapshot_ts").between(snapshot_ts, snapshot_ts)))
+    times = spark.createDataFrame([(snapshot_ts,)], "snapshot_ts timestamp_ntz")
+    replace_snapshots(inventory.snapshot_rows(one), times, history_dir)
+    rows = read_snapshots(spark, history_dir, times)
+    if csv_dir is not None:
+        snapshot_csv_copies(rows, csv_dir)
+    return rows
+
+
+def export_current(spark: SparkSession, base_dir: str, as_of: dt.datetime = CURRENT_RUN,
+                   history_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
+    """Export the snapshot that is current at the run time ``as_of``, from rows loaded by then."""
+    seen = load_sources(spark, base_dir).map_quantity_tables(
+        lambda _n, df: df.where(F.col("loaded_ts") <= F.lit(as_of)))
+    newest = position.snapshot_times(seen).where(F.col("snapshot_ts") <= F.lit(as_of)).select(
+        F.max("snapshot_ts")).first()[0]
+    if newest is None:  # nothing has arrived yet
+        return spark.createDataFrame([], SNAPSHOT)
+    return export_day(spark, seen, newest, history_dir or work_dir(spark, "history"),
+                      csv_dir or work_dir(spark, "snapshot-csv"))
 
 
 def sink_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,14 +131,10 @@ def sink_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "history")
     rows = inventory.snapshot_rows(load_sources(spark, base_dir))
     write_snapshot_history(rows, out)
-    stored = read_history(spark, out)
-    two = stored.select("snapshot_ts").distinct().orderBy(F.col("snapshot_ts").desc()).limit(2)
-    rewrite = stored.join(two, "snapshot_ts").select(*snapshot.SNAPSHOT_COLUMNS)
-    # The rewrite reads the table it replaces, so its lineage is cut first.
-    write_snapshot_history(rewrite.checkpoint(eager=True), out)
-    full = extended(SNAPSHOT, ("month", StringType()), ("snapshot_id", StringType()))
-    return spark.read.schema(full).parquet(out).select(*snapshot.SNAPSHOT_COLUMNS, "month",
-                                                       "snapshot_id")
+    history = read_history(spark, out)
+    two = history.select("snapshot_ts").distinct().orderBy(F.col("snapshot_ts").desc()).limit(2)
+    replace_snapshots(read_snapshots(spark, out, two), two, out)
+    return read_history(spark, out)
 
 
 def merge_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def merge_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "history")
     write_snapshot_history(inventory.snapshot_rows(loaded_within(sources, 1.0)), out)
     write_snapshot_history(inventory.snapshot_rows(sources), out)
-    return read_history(spark, out)
+    return read_history(spark, out).select(*snapshot.SNAPSHOT_COLUMNS)
 
 
 def stage_source_extracts(spark: SparkSession, base_dir: str,
@@ -171,7 +170,7 @@ def stage_source_extracts(spark: SparkSession, base_dir: str,
             staged = df.withColumn("snapshot_id", F.date_format("snapshot_ts",
                                                                 "yyyyMMdd'T'HHmmss"))
             (
-                staged.repartition("snapshot_id").write.mode("overwrite")
+                staged.repartitionByRange("snapshot_id", "prod_cd").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("snapshot_id").parquet(target)
             )
@@ -212,11 +211,9 @@ def write_drift(changed: DataFrame, summary: DataFrame, pairs: DataFrame, out_di
 
 def drift_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compare every snapshot with its predecessor, write changes and summaries, return changes."""
-    sources = load_sources(spark, base_dir)
-    comparison = inventory.comparison(spark, sources)
-    changed, summary, pairs = drift_tables(comparison)
+    comparison = stored(inventory.comparison(spark, load_sources(spark, base_dir)), "comparison")
     out = work_dir(spark, "drift")
-    changes_path, _, c_schema, _ = write_drift(changed, summary, pairs, out)
+    changes_path, _, c_schema, _ = write_drift(*drift_tables(comparison), out)
     return read_keyed(spark, changes_path, c_schema, PAIR_TS).select(*inventory.DELTA_OUTPUT)
 
 
@@ -233,7 +230,8 @@ def change_rows(changed: DataFrame) -> DataFrame:
 def write_change_csv(rows: DataFrame, out_dir: str) -> None:
     """One CSV per scope and pair (Korean headers, BOM), rows in position order.
 
-    A pair without changes has no rows and therefore no file.
+    A pair without changes has no rows and therefore no file; a very large one has
+    several, in name order.
     """
     stamped = rows.withColumns({
         "snapshot_id": snapshot_stamp(F.col("snapshot_ts")),
@@ -302,7 +300,7 @@ def format_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _drift_parts(spark: SparkSession, sources: Sources):
-    comparison = inventory.comparison(spark, sources).checkpoint(eager=True)
+    comparison = stored(inventory.comparison(spark, sources), "comparison")
     changed, summary, pairs = drift_tables(comparison)
     return changed, summary, pairs
 
@@ -359,80 +357,95 @@ def alert_outbox(spark: SparkSession, base_dir: str, link_template: str | None =
     _, summary, pairs = _drift_parts(spark, sources)
     alerts = report.alert_outbox(summary, sources.recon_scope, PAIR, SCOPE, link_template)
     out = work_dir(spark, "outbox")
-    stored = write_keyed(alerts, pairs, out, SCOPE, PAIR_TS)
-    return read_keyed(spark, out, stored, PAIR_TS).select(*alerts.columns)
+    layout = write_keyed(alerts, pairs, out, SCOPE, PAIR_TS)
+    return read_keyed(spark, out, layout, PAIR_TS).select(*alerts.columns)
 
 
 # ------------------------------------------------------------ daily run
 
 
+def compare_stored(spark: SparkSession, history_dir: str, pairs: DataFrame) -> DataFrame:
+    """Comparison of the given pairs, reading only their snapshots from the history."""
+    pairs = stored(pairs.select(*PAIR), "pairs")
+    times = pairs.select("snapshot_ts").union(pairs.select("prev_snapshot_ts"))
+    rows = read_snapshots(spark, history_dir, times)
+    return stored(drift.compare_pairs(rows, pairs, SCOPE), "comparison")
+
+
+def report_day(spark: SparkSession, recon_scope: DataFrame, snapshot_ts: dt.datetime,
+               history_dir: str, out_dir: str) -> DataFrame:
+    """Compare one stored snapshot with each scope's previous one; write reports and alerts.
+
+    A rerun replaces what it wrote.  Returns one summary row for each scope.
+    """
+    known = read_history(spark, history_dir).where(
+        F.col("snapshot_id") <= snapshot_stamp(F.lit(snapshot_ts)))
+    pairs = drift.snapshot_pairs(known, SCOPE).where(F.col("snapshot_ts") == F.lit(snapshot_ts))
+    changed, summary, keys = drift_tables(compare_stored(spark, history_dir, pairs))
+    write_drift(changed, summary, keys, f"{out_dir}/drift")
+    write_change_csv(change_rows(changed), f"{out_dir}/change-csv")
+    docs = report.report_documents(summary, ranked_lines(changed), PAIR)
+    write_report_text(docs, f"{out_dir}/reports")
+    alerts = report.alert_outbox(summary, recon_scope, PAIR, SCOPE)
+    write_keyed(alerts, keys, f"{out_dir}/outbox", SCOPE, PAIR_TS)
+    return summary.select(*PAIR, "compared", "changed", "increases", "decreases")
+
+
 def daily_reconciliation(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
-                         history_dir: str | None = None, out_dir: str | None = None,
-                         schedule: Schedule = Schedule()) -> DataFrame:
-    """Export the newest snapshot, compare it with the previous one, report and alert.
-
-    ``as_of`` defaults to the newest ``snapshot_ts`` in the extracts.  The
-    history is written before it is compared; the comparison reads only the
-    two snapshots of each scope it needs (partition pruning on the history).
-    Report text, change CSV and alerts are written per scope and pair, and a
-    rerun for the same ``as_of`` replaces them.  ``schedule`` documents the
-    daily timing (export 08:00, report 08:30) for whatever scheduler runs it.
+                         history_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Export the snapshot at ``as_of``, then compare it with the previous one, report and alert.
+
+    ``as_of`` defaults to the newest ``snapshot_ts`` in the extracts.  With a lasting
+    ``history_dir`` only that snapshot is exported; without one, a new history is first
+    filled with the earlier snapshots.
     """
-    del schedule
     sources = load_sources(spark, base_dir)
     if as_of is None:
         as_of = position.snapshot_times(sources).select(F.max("snapshot_ts")).first()[0]
-    history = history_dir or work_dir(spark, "history")
-    out = out_dir or work_dir(spark, "daily")
-    upto = sources.map_quantity_tables(lambda _n, df: df.where(F.col("snapshot_ts") <= as_of))
-    write_snapshot_history(inventory.snapshot_rows(upto), history)
-    stored = read_history(spark, history)
-    pairs = drift.snapshot_pairs(stored, SCOPE).where(F.col("snapshot_ts") == F.lit(as_of))
-    comparison = drift.compare_pairs(stored, pairs, SCOPE)
-    comparison = comparison.checkpoint(eager=True)
-    changed, summary, pair_keys = drift_tables(comparison)
-    write_drift(changed, summary, pair_keys, f"{out}/drift")
-    write_change_csv(change_rows(changed), f"{out}/change-csv")
-    docs = report.report_documents(summary, ranked_lines(changed), PAIR)
-    write_report_text(docs, f"{out}/reports")
-    alerts = report.alert_outbox(summary, sources.recon_scope, PAIR, SCOPE)
-    write_keyed(alerts, pair_keys, f"{out}/outbox", SCOPE, PAIR_TS)
-    return summary.select(*PAIR, "compared", "changed", "increases", "decreases")
+    if history_dir is None:
+        history_dir = work_dir(spark, "history")
+        export_snapshots(spark, sources.map_quantity_tables(
+            lambda _n, df: df.where(F.col("snapshot_ts") < F.lit(as_of))), history_dir)
+    out_dir = out_dir or work_dir(spark, "daily")
+    export_day(spark, sources, as_of, history_dir, f"{out_dir}/snapshot-csv")
+    return report_day(spark, sources.recon_scope, as_of, history_dir, out_dir)
 
 
 # ------------------------------------------------------------ restatement
 
 
-def late_snapshot_restatement(spark: SparkSession, base_dir: str, on_time_hours: float = 1.0
-                              ) -> DataFrame:
-    """Restate the drift history after late extract rows arrive.
+def late_snapshot_restatement(spark: SparkSession, base_dir: str, on_time_hours: float = 1.0,
+                              out_dir: str | None = None) -> DataFrame:
+    """Restate the stored drift history after late extract rows arrive.
 
-    History A is built from rows loaded within ``on_time_hours`` of their
-    snapshot.  The late rows' snapshot times are the affected snapshots; only
-    those snapshots are re-exported (the extracts are read for those
-    snapshots only) and merged into the history, and only the pairs that end
-    or start at an affected snapshot are compared again.
+    The first history and its drift come from rows loaded within ``on_time_hours`` of their
+    snapshot.  Only the snapshots with late rows are then exported again, and only the pairs
+    that end or start at one of them are compared again; pairs that no longer exist are
+    cleared.  The stored result equals a comparison of all rows.
     """
     sources = load_sources(spark, base_dir)
-    early = loaded_within(sources, on_time_hours)
     history = work_dir(spark, "history")
-    write_snapshot_history(inventory.snapshot_rows(early), history)
-    before = drift.drift_summary(drift.compare_snapshots(read_history(spark, history), SCOPE),
-                                 PAIR).select(*PAIR, F.col("changed").alias("changed_before"))
-    before = before.checkpoint(eager=True)
+    out = out_dir or work_dir(spark, "drift")
+    early = export_snapshots(spark, loaded_within(sources, on_time_hours), history)
+    first = drift_tables(stored(drift.compare_snapshots(early, SCOPE), "comparison"))
+    before = stored(first[1].select(*PAIR, F.col("changed").alias("changed_before")), "before")
+    write_drift(*first, out)
 
     late_cut = F.col("snapshot_ts") + F.make_dt_interval(secs=F.lit(int(on_time_hours * 3600)))
     late_times = None
     for df in sources.quantity_tables().values():
         t = df.where(F.col("loaded_ts") > late_cut).select("snapshot_ts")
         late_times = t if late_times is None else late_times.unionByName(t)
-    late_times = late_times.distinct().checkpoint(eager=True)
+    late_times = stored(late_times.distinct(), "late-times")
     touched = sources.map_quantity_tables(
         lambda _n, df: df.join(late_times, "snapshot_ts", "left_semi"))
-    write_snapshot_history(inventory.snapshot_rows(touched), history)
-    stored = read_history(spark, history)
-    redo = drift.pairs_touching(drift.snapshot_pairs(stored, SCOPE), late_times)
-    after = drift.drift_summary(drift.compare_pairs(stored, redo, SCOPE), PAIR)
-    return after.join(before, PAIR, "left").select(
+    replace_snapshots(inventory.snapshot_rows(touched), late_times, history)
+
+    current = stored(drift.snapshot_pairs(read_history(spark, history), SCOPE), "current-pairs")
+    redo = drift.pairs_touching(current, late_times)
+    changed, summary, _ = drift_tables(compare_stored(spark, history, redo))
+    obsolete = before.select(*PAIR).join(current, PAIR, "left_anti")
+    write_drift(changed, summary, redo.select(*PAIR).unionByName(obsolete), out)
+    return summary.join(before, PAIR, "left").select(
         *PAIR, F.coalesce(F.col("changed_before"), F.lit(0)).alias("changed_before"),
         F.col("changed").alias("changed_after"))

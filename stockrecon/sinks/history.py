@@ -4,14 +4,22 @@
 ``snapshot_ts``, so readers prune to a month or a snapshot by folder.  Writes
 use dynamic partition overwrite: a rerun replaces exactly the partitions it
 recomputes and leaves every other snapshot untouched, and a snapshot with no
-rows creates no partition.
+rows creates no partition.  Where a rerun finds no rows for a stored scope
+snapshot, one row without an accuracy takes its place; readers skip such rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from stockrecon.operators.snapshot import SNAPSHOT_COLUMNS
+from stockrecon.schemas import SNAPSHOT, extended
+from stockrecon.sinks.tables import stored
+
+STORED = extended(SNAPSHOT, ("month", StringType()), ("snapshot_id", StringType()))
 HISTORY_PARTITIONS = ["month", "snapshot_id", "comp_cd", "branch_cd"]
 
 
@@ -48,14 +56,42 @@ def write_snapshot_history(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_snapshot_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
+def replace_snapshots(rows: DataFrame, times: DataFrame, path: str) -> None:
+    """Write ``rows``, the whole content of the snapshots at ``times`` (column ``snapshot_ts``).
 
-def replace_scope_snapshots(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Upsert: every (scope, snapshot) present in ``batch`` replaces its stored rows wholesale.
-
-    Products that vanished from a re-exported snapshot disappear with it;
-    snapshots absent from the batch stay as they are.
+    Products that vanished from a re-exported snapshot disappear with it, also
+    when a scope has none left there; other snapshots stay as they are.
+    """
+    spark = rows.sparkSession
+    rows = stored(rows, "export")
+    try:
+        before = read_snapshots(spark, path, times)
+    except AnalysisException:  # nothing has been exported yet
+        write_snapshot_history(rows, path)
+        return
+    keys = ["comp_cd", "branch_cd", "snapshot_ts"]
+    emptied = before.select(*keys).distinct().join(
+        rows.select(*keys).distinct(), keys, "left_anti")
+    markers = emptied.select(*[
+        F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in rows.schema.fields])
+    # Stored first: the write below replaces the files that the markers were found in.
+    write_snapshot_history(rows.unionByName(stored(markers, "emptied")), path)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All stored snapshot rows, with their ``month`` and ``snapshot_id``."""
+    return spark.read.schema(STORED).parquet(path).where(F.col("accuracy").isNotNull()).select(
+        *SNAPSHOT_COLUMNS, "month", "snapshot_id")
+
+
+def read_snapshots(spark: SparkSession, path: str, times: DataFrame) -> DataFrame:
+    """The stored rows of the snapshots at ``times`` only; no other folder is opened.
+
+    ``times`` has one row for each snapshot time, so its stamps fit in the plan.
     """
-    write_snapshot_history(batch, path)
+    stamps = times.select(month_of(F.col("snapshot_ts")).alias("month"),
+                          snapshot_stamp(F.col("snapshot_ts")).alias("id")).distinct().collect()
+    return read_history(spark, path).where(
+        F.col("month").isin(sorted({s.month for s in stamps}))
+        & F.col("snapshot_id").isin([s.id for s in stamps])).select(*SNAPSHOT_COLUMNS)

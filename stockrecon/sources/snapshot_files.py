@@ -215,6 +215,13 @@ def with_quantities(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: coerce_quantity(F.col(c)) for c in QTY_COLUMNS})
 
 
+# Accuracy cells that spreadsheets and export tools write for a missing value.
+MISSING_MARKS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def accuracy_cell(text: Column) -> Column:
     """Accuracy text without '%' and surrounding spaces, as a number (null if not one)."""
     cleaned = F.trim(F.regexp_replace(text, "%", ""))
@@ -224,12 +231,13 @@ def accuracy_cell(text: Column) -> Column:
 def resolve_accuracy(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accuracy per row, decided per file; returns ``(resolved, failed_files)``.
 
-    A file with an accuracy column is trusted: blank cells give 0.0 and any
-    non-numeric cell fails the whole file (it yields no rows and is listed
+    A file with an accuracy column is trusted: blank cells and the marks of a
+    missing value give 0.0, and any other non-numeric cell fails the whole file (it yields no rows and is listed
     with its path and reason).  A file without the column computes the score
     from its quantities (which must already be numeric).
     """
-    blank = is_blank(F.regexp_replace(F.col("accuracy_text"), "%", ""))
+    blank = is_blank(F.regexp_replace(F.col("accuracy_text"), "%", "")) | F.col(
+        "accuracy_text").isin(MISSING_MARKS)
     parsed = accuracy_cell(F.col("accuracy_text"))
     bad_cell = F.col("has_accuracy") & ~blank & parsed.isNull()
     physical = F.col("wms_qty") + F.col("waiting_qty")

@@ -14,6 +14,7 @@ import re
 from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
+from pandas._libs.parsers import STR_NA_VALUES
 
 HEADERS = {
     "prod_cd": ("상품코드", "prod_cd"),
@@ -127,7 +128,7 @@ def ingest(files: dict[str, dict], footer: str = "if_blank"):
                 r[c] = qty(r[c])
             if "accuracy_text" in idx:
                 t = (r["accuracy_text"] or "").replace("%", "").strip()
-                if t == "":
+                if t == "" or r["accuracy_text"] in STR_NA_VALUES:
                     r["accuracy"] = 0.0
                 elif NUMBER.match(t):
                     r["accuracy"] = float(Decimal(t))

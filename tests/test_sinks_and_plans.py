@@ -26,7 +26,7 @@ def test_csv_round_trip_keeps_odd_text(spark):
     ]
     df = spark.createDataFrame(rows, "prod_cd string, prod_nm string, change double")
     out = tempfile.mkdtemp(prefix="stockrecon-csv-")
-    write_csv_with_bom(df, out)
+    write_csv_with_bom(df.coalesce(1), out)
     part = [p for p in glob.glob(os.path.join(out, "*.csv"))]
     assert len(part) == 1
     with open(part[0], "rb") as fh:
