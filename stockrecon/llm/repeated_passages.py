@@ -108,7 +108,7 @@ def _rank_anchors(threshold: int):
 def _anchor_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     anchor, around, doc, place = (np.concatenate(x) for x in zip(*parts))
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor.view(np.int64)), pa.array((around >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+        [pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64)),
          pa.array(doc.astype(np.int64)), pa.array(place.astype(np.int64))], ["anchor", "around", "doc", "place"])
 
 
@@ -206,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
     bodies = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), text.alias("body"))
 
-    ranked = bodies.mapInArrow(_rank_anchors(threshold), "anchor long, around int, doc long, place long")
+    ranked = bodies.mapInArrow(_rank_anchors(threshold), "anchor long, around long, doc long, place long")
     order = ["anchor", "around", "doc"]
     repeated = stored(ranked.repartitionByRange(*order).sortWithinPartitions(*order)
                       .mapInArrow(_settle, "doc long, place long, settled boolean"), "repeated-anchors")

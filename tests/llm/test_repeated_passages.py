@@ -50,6 +50,15 @@ def test_equals_looking_up_every_string(spark, partitions):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_surroundings_are_told_apart_by_their_whole_rank(spark):
+    # Made up so that the ranks of what follows the shared words agree in their upper 32 bits.
+    alike = ["the same passage stands here, then 772674756 and on 577.....",
+             "the same passage stands here, then 877607113 and on 100951.."]
+    for values in (alike + shared_passages(), shared_passages() + alike):
+        got = remove_repeated_passages(documents(spark, values), carry=["doc_id"]).collect()
+        assert {r.doc_id: (bytes(r.kept_bytes), r.n_removed, r.n_spans) for r in got} == expected(values, 50)
+
+
 def test_shared_and_missing_ids_and_empty_table(spark):
     text = sentence(random.Random(1), 30)
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (1, "short", 0), (None, text, 0), (2, text, 0), (2, "x" + text[:20], 0)],
