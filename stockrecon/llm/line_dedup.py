@@ -7,8 +7,8 @@ place, so a join on hashed members finds all such pairs without comparing lines
 with each other. A member's hash combines running hashes from both ends of the line,
 so a line of n words costs n steps, not n squared.
 
-Lines with less than ``MIN_WORDS`` words (headings, short answers) are left alone: in
-the others one word is at most a fifth of the line.
+Lines with less than ``MIN_WORDS`` words must repeat an earlier line word for word: in
+the others one word is at most a fifth of the line. Blank lines only part others and stay.
 """
 
 from __future__ import annotations
@@ -44,9 +44,13 @@ def half_keys(w: Column, shorter: Column) -> tuple[Column, Column]:
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
-    """Add the hashes of a line's halves, which name the line, and those of the line less one word."""
+    """Add the hashes of a line's halves, which name the line, and those of the line less one word.
+
+    Lines with less than ``MIN_WORDS`` words have no neighbours, so the latter are null.
+    """
     n = F.size("words")
-    hashes = (*half_keys(F.col("words"), n), *half_keys(F.col("words"), n - 1))
+    shorter = (F.when(n >= MIN_WORDS, key) for key in half_keys(F.col("words"), n - 1))
+    hashes = (*half_keys(F.col("words"), n), *shorter)
     return lines.withColumns(dict(zip((*KEY, *SHORTER), hashes)))
 
 
@@ -99,7 +103,7 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc, line)`` of every line that repeats an earlier one with at most one word changed.
+    """``(doc, line)`` of every line that repeats an earlier one, long ones with at most one word changed.
 
     Earlier means a smaller id, or the same id and a smaller line number. All lines are
     judged on the input, not on what is left of it.
@@ -107,14 +111,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # As the output of explode the words are found once; a filter would find them again.
     split = corpus_lines(docs, id_col, text_col).select(
         "at", F.explode_outer(F.array(words(F.col("text")))).alias("words"))
-    lines = stored(with_keys(split.where(F.size("words") >= MIN_WORDS)).drop("words"), "lines")
+    lines = stored(with_keys(split.where(F.size("words") > 0)).drop("words"), "lines")
     firsts = stored(lines.groupBy(*KEY, *SHORTER).agg(F.min("at").alias("first")), "first-lines")
 
     # Only lines that share a half with a different line can have a neighbour.
-    halves = firsts.select(F.xxhash64(*KEY).alias("id"), F.explode(F.array(*KEY, *SHORTER)).alias("half"))
+    long = firsts.where(F.col(SHORTER[0]).isNotNull())
+    halves = long.select(F.xxhash64(*KEY).alias("id"), F.explode(F.array(*KEY, *SHORTER)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
     likely = halves.join(shared, "half", "left_semi").select("id").distinct()
-    wanted = firsts.withColumn("id", F.xxhash64(*KEY)).join(likely, "id", "left_semi").select(*KEY, "first")
+    wanted = long.withColumn("id", F.xxhash64(*KEY)).join(likely, "id", "left_semi").select(*KEY, "first")
     # Numbered in the corpus's order, so that a number stands for a line and its place.
     candidates = stored(read_lines(docs, wanted, id_col, text_col).orderBy("at")
                         .select(F.monotonically_increasing_id().alias("nr"), *KEY, "words"), "candidate-lines")
@@ -137,9 +142,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines, and ``n_dropped``, the number of lines taken out.
 
-    Null and empty texts and lines of less than ``MIN_WORDS`` words stay as they are. Rows
-    that share an id count as one document; rows without an id keep all their lines. An
-    existing ``n_dropped`` column is replaced.
+    Null and empty texts and blank lines stay as they are. Rows that share an id count as
+    one document; rows without an id keep all their lines. An existing ``n_dropped`` column is replaced.
     """
     known = docs.where(F.col(id_col).isNotNull())
     dropped = (repeated_lines(known, id_col, text_col).groupBy(F.col("doc").alias("__doc"))

@@ -23,10 +23,13 @@ def expected(values):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(near(words, e) for e in earlier):
+            if len(words) < 5:
+                repeated = words and words in earlier
+            else:
+                repeated = any(near(words, e) for e in earlier if len(e) >= 5)
+            if not repeated:
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -54,6 +57,12 @@ def test_equals_comparing_all_lines(spark):
         assert got == expected(values)
 
 
+def test_short_lines_go_if_repeated_word_for_word(spark):
+    docs = documents(spark, ["All rights reserved.\n\nHome"] * 2 + ["All rights waived.\n\nHome page"])
+    got = sorted(r.text for r in drop_repeated_lines(docs).collect())
+    assert got == ["", "All rights reserved.\n\nHome", "All rights waived.\n\nHome page"]
+
+
 def test_one_word_apart(spark):
     rng = random.Random(2)
     pairs = [([rng.choice("ab") for _ in range(rng.randint(1, 6))], [rng.choice("ab") for _ in range(rng.randint(1, 6))])
