@@ -188,8 +188,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
             F.size(F.filter(n, lambda v: v.isNotNull())).alias("count")))
 
     unchanged = F.struct(text.alias("text"), F.lit(0).alias("count"))
-    # Every value holds a digit or an @; most texts without them are settled by this glance.
-    result = F.when(text.rlike("[0-9@=:]"), let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda found: F.when(
+    # Every value but an access key of letters holds one of these signs; most texts without are settled by this glance.
+    result = F.when(text.rlike("[0-9@=:]|AKIA"), let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, replaced(found)).otherwise(unchanged))).otherwise(unchanged)
     out = docs.withColumn("__new", result)
     columns = [F.col("__new.text").alias(text_col) if c == text_col else F.col(c) for c in docs.columns if c != count_col]
