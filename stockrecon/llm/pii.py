@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal numbers, dates, addresses and secrets.
 
-Every value found is checked (card check digits, octets of IP addresses, calendar
-dates) and then permuted within its format by a keyed Feistel network: half of its
+Every value found is checked (check digits of cards and bank accounts, octets of IP
+addresses, calendar dates) and then permuted within its format by a keyed Feistel network: half of its
 symbols are shifted by amounts that a keyed hash draws from the other half, in turn.
 The same value always gets the same pseudonym, in whatever document and with whatever
 separators it stands, and two values never share one. All of it is built-in Spark
@@ -18,6 +18,14 @@ from stockrecon.llm.words import let
 ROUNDS = 8
 #: Days from FIRST_DAY to the end of 2099; the product of DAY_BASES.
 FIRST_DAY, DAYS, DAY_BASES = "1900-01-01", 73_049, (17, 4_297)
+#: A date is permuted until its day suits; that more steps are needed has a chance of 1 in 10^21.
+DATE_STEPS = 100
+#: The countries of international bank account numbers, by the number's length.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 
 EMAIL = r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 OCTETS = r"\d{1,3}(?:\.\d{1,3}){3}(?![.\d]*\d)"
@@ -27,12 +35,18 @@ CARD = r"\d{13,19}(?!\w)|\d{4}(?:[ -]\d{4}){3}(?!\w)|\d{4}[ -]\d{6}[ -]\d{5}(?!\
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|\.\d)"
          r"|\+\d{1,3}(?:[ -]?\d{2,4}){2,5}(?!\w|\.\d)")
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
-ASSIGNED = r"(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{8,}"
+#: The setting's name may begin with other words and stand in quotes.
+ASSIGNED = (r"(?i:password|passwd|token|secret|(?:api|access|secret|private)[_-]?key)[\"']?"
+            r"\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{8,}")
+SOCIAL_SECURITY = r"\d{3}-\d\d-\d{4}(?!\w|[.-]\d)"
+IBAN = "(?:" + "|".join(rf"(?:{countries})\d\d(?: ?[0-9A-Z]{{4}}){{{n // 4 - 1}}}" + (rf" ?[0-9A-Z]{{{n % 4}}}" if n % 4 else "")
+                        for n, countries in IBAN_COUNTRIES.items()) + r")(?!\w)"
 SEPARATORS = " ()+-./"
 
-KINDS = {"secret": f"{ACCESS_KEY}|{ASSIGNED}", "email": EMAIL, "ip": OCTETS, "date": DATE, "card": CARD, "phone": PHONE}
-#: A value begins where no word, number or address is under way.
-ANY = r"(?<![\w.%+@-])(?:" + "|".join(KINDS.values()) + ")"
+KINDS = {"secret": f"{ACCESS_KEY}|{ASSIGNED}", "email": EMAIL, "ip": OCTETS, "date": DATE, "card": CARD, "phone": PHONE,
+         "ssn": SOCIAL_SECURITY, "iban": IBAN}
+#: A value begins where no word, number or address is under way, unless a setting's name leads to it.
+ANY = ASSIGNED + r"|(?<![\w.%+@-])(?:" + "|".join((KINDS | {"secret": ACCESS_KEY}).values()) + ")"
 
 
 def permute(symbols: Column, bases: Column, tweak: Column, key: str) -> Column:
@@ -93,10 +107,10 @@ def _digits(value: Column) -> Column:
 
 
 def _refill(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced by ``digits``, its separators in place."""
+    """``value`` with all but its separators replaced by ``digits``."""
     chars = F.filter(F.split(value, ""), lambda c: c != "")
     return let(digits, lambda d: F.array_join(F.transform(chars, lambda c, i: F.when(
-        c.between("0", "9"), F.substr(d, F.length(_digits(F.substr(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), ""))
+        _digits(c) != "", F.substr(d, F.length(_digits(F.substr(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), ""))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -121,6 +135,23 @@ def _phone(value: Column, key: str) -> Column:
         c, _refill(rest, _permute_text(_digits(rest), "phone", key, _phone_digits)))))
 
 
+def _social_security(value: Column, key: str) -> Column:
+    return _refill(value, _permute_text(_digits(value), "ssn", key, _letters_and_digits))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays; the check digits are those of the new account."""
+    def renumbered(plain: Column, body: Column) -> Column:
+        country = F.substr(plain, F.lit(1), F.lit(2))
+        rest = F.aggregate(_codes(F.concat(body, country, F.lit("00"))), F.lit(0).cast("long"), lambda a, c: F.when(
+            c >= 65, a * 100 + c - 55).otherwise(a * 10 + c - 48) % 97)
+        return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+    return let(_digits(value), lambda p: let(F.substr(p, F.lit(5)), lambda body: F.when(
+        renumbered(p, body) == p, _refill(value, let(
+            _permute_text(body, "iban", key, _letters_and_digits), lambda b: renumbered(p, b))))))
+
+
 def _ip(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     bases = F.array_repeat(F.lit(256).cast("long"), 4)
@@ -129,19 +160,33 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Dates are read day first, or month first if only that gives a date.
+
+    Days up to 12 and later ones stay among themselves, so that the new date reads in the same order.
+    """
     small, large = DAY_BASES
-    layout = F.when(value.contains("-"), "yyyy-MM-dd").when(value.contains("/"), "dd/MM/yyyy").otherwise("dd.MM.yyyy")
-    parts = F.split(value, "[-/.]")
-    iso = F.when(value.contains("-"), value).otherwise(F.concat_ws("-", parts[2], parts[1], parts[0]))
-    day = F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
+    parts, first_day = F.split(value, "[-/.]"), F.lit(FIRST_DAY).cast("date")
+    iso = value.contains("-")
+    day_first = F.try_to_date(F.when(iso, value).otherwise(F.concat_ws("-", parts[2], parts[1], parts[0])), "yyyy-MM-dd")
+    month_first = F.try_to_date(F.when(~iso, F.concat_ws("-", parts[2], parts[0], parts[1])), "yyyy-MM-dd")
+    day = F.datediff(F.coalesce(day_first, month_first), first_day).cast("long")
 
-    def moved(d: Column) -> Column:
+    def date(d: Column) -> Column:
+        return F.date_add(first_day, d.cast("int"))
+
+    def step(d: Column) -> Column:
         new = permute(F.array(F.floor(d / large), d % large), F.array(*(F.lit(b).cast("long") for b in DAY_BASES)),
                       F.lit("date"), key)
-        date = let(new, lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (x[0] * large + x[1]).cast("int")))
-        return F.when(d.between(0, DAYS - 1), F.when(layout == "yyyy-MM-dd", F.date_format(date, "yyyy-MM-dd"))
-                      .when(layout == "dd/MM/yyyy", F.date_format(date, "dd/MM/yyyy"))
-                      .otherwise(F.date_format(date, "dd.MM.yyyy")))
+        return let(new, lambda x: x[0] * large + x[1])
+
+    def moved(d: Column) -> Column:
+        late = F.dayofmonth(date(d)) > 12
+        new = let(late, lambda l: F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), step(d), lambda x, _: F.when(
+            (F.dayofmonth(date(x)) > 12) == l, x).otherwise(step(x))))
+        sign = F.substr(value, F.lit(3), F.lit(1))
+        return F.when(d.between(0, DAYS - 1), let(date(new), lambda x: F.when(iso, F.date_format(x, "yyyy-MM-dd")).otherwise(
+            F.replace(F.when(day_first.isNotNull(), F.date_format(x, "dd/MM/yyyy"))
+                      .otherwise(F.date_format(x, "MM/dd/yyyy")), F.lit("/"), sign))))
 
     assert small * large == DAYS
     return let(day, moved)
@@ -156,7 +201,7 @@ def _email(value: Column, key: str) -> Column:
 
 def _secret(value: Column, key: str) -> Column:
     """The name of the setting, or the key's fixed beginning, stays."""
-    name = F.regexp_extract(value, r"^(?:AKIA(?=[0-9A-Z]{16}$)|\w+\s*[=:]\s*[\"']?)", 0)
+    name = F.regexp_extract(value, r"^(?:AKIA(?=[0-9A-Z]{16}$)|[\w-]+[\"']?\s*[=:]\s*[\"']?(?:AKIA(?=[0-9A-Z]{16}$))?)", 0)
     return let(name, lambda n: let(F.substr(value, F.length(n) + 1), lambda s: F.concat(n, F.when(
         s.rlike("^[0-9a-f]+$"), _permute_text(s, "secret", key, _hex_digits))
         .otherwise(_permute_text(s, "secret", key, _letters_and_digits)))))
@@ -164,7 +209,8 @@ def _secret(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or null if the value fails its check."""
-    of = {"secret": _secret, "email": _email, "ip": _ip, "date": _date, "card": _card, "phone": _phone}
+    of = {"secret": _secret, "email": _email, "ip": _ip, "date": _date, "card": _card, "phone": _phone,
+          "ssn": _social_security, "iban": _iban}
     checked = [F.when(value.rlike(f"^(?:{pattern})$"), F.struct(of[kind](value, key).alias("new")))
                for kind, pattern in KINDS.items()]
     return F.coalesce(*checked)["new"]
