@@ -73,7 +73,7 @@ def pack(pieces: DataFrame, key: Column, capacity: int, rows_per_block: int = 5_
     """Add ``sequence_id`` and ``offset`` to pieces whose ``length`` is 1 to ``capacity``.
 
     ``key`` tells pieces apart well enough to spread those of one length; equal keys
-    are numbered in any order. Pieces should be small rows (ids and digests, not texts).
+    are numbered in any order. Rows are moved with all their columns, so leave out what is not needed.
     """
     pieces = stored(pieces, "pieces")
     # At most one row for each length, whatever the number of pieces.

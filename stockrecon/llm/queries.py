@@ -73,18 +73,24 @@ def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None =
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack every document's tokens, with an end mark, into sequences of 4096 tokens."""
-    return pack_texts(documents(spark, base), tokenizer_dir)
+    pieces = text_pieces(documents(spark, base), tokenizer_dir, 4096)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack(digests, F.struct("doc_id", "piece"), 4096)
 
 
 def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Where each piece of each document goes, with the CRC-32 of its token ids."""
+    """Where each piece of each document goes, with its token ids as little-endian 32-bit integers."""
+    return packing.pack(text_pieces(docs, tokenizer_dir, capacity, end_id), F.struct("doc_id", "piece"), capacity)
+
+
+def text_pieces(docs: DataFrame, tokenizer_dir: str | None, capacity: int, end_id: int = 1) -> DataFrame:
+    """The tokens of every document and an end mark, in pieces of at most ``capacity``."""
     encoded = bpe.encode(docs, word_vocabulary(tokenizer_dir), carry=["doc_id"])
     end = F.lit(end_id.to_bytes(4, "little"))
     ended = encoded.select("doc_id", F.concat("tokens", end).alias("tokens"))
     pieces = packing.cut_pieces(ended, F.octet_length("tokens") / 4, capacity)
     ids = F.substring("tokens", F.col("start").cast("int") * 4 + 1, F.col("length").cast("int") * 4)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32(ids).alias("ids_crc32"))
-    return packing.pack(pieces, F.struct("doc_id", "piece"), capacity)
+    return pieces.select("doc_id", "piece", "start", "length", ids.alias("tokens"))
 
 
 def pseudonymised_documents(spark: SparkSession, base: str, key: str = "demonstration key") -> DataFrame:

@@ -79,6 +79,8 @@ def test_packed_documents_are_whole(spark, library):
         parts = [by_doc[i][k] for k in range(len(by_doc[i]))]
         assert [p.length for p in parts] == [4096] * (n // 4096) + [n % 4096] * (n % 4096 > 0)
         assert [p.start for p in parts] == [4096 * k for k in range(len(parts))]
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(p.tokens for p in parts), "<u4").tolist() == [*ids, 1]
 
 
 def test_odd_tables(spark):
