@@ -24,7 +24,7 @@ def _names(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                       name: str = "rank") -> DataFrame:
+                       name: str = "rank", data_type: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, ... within each group, following ``order``.
 
     ``order`` should be a total order (break ties by the remaining columns),
@@ -59,7 +59,7 @@ def ordered_row_number(df: DataFrame, group_cols: Sequence[str], order: Sequence
         numbered.join(offsets, join_cond)
         .select(
             *out_cols,
-            (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast("int").alias(name),
+            (F.col("_seq") - F.col("_first") + F.col("_offset") + 1).cast(data_type).alias(name),
         )
     )
 
