@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.llm import (
-    bpe, exact_dedup, line_dedup, packing, pii, quality_model, quality_rules, repeated_passages, sharding, simhash)
+    bpe, exact_dedup, line_dedup, manifest, packing, pii, quality_model, quality_rules, repeated_passages, sharding, simhash)
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -121,6 +121,25 @@ def scored_documents(spark: SparkSession, base: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, tried on the document itself.
+
+    The trial takes line breaks out of about half of the documents first, so those that
+    hold any must fail it.
+    """
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    chosen = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 2 == 0
+    tampered = F.when(chosen, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = documents(spark, base).select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(tampered).alias("tried"))
+    folded = manifest.fold(F.col("tried"), F.col("proof"))
+    return (manifest.with_proofs(leaves, "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("proof"))).alias("proof_sha256"),
+                    folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
 def word_vocabulary(tokenizer_dir: str | None) -> str:
     """The word-level vocabulary in ``tokenizer_dir``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
