@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.llm import (
-    bpe, exact_dedup, line_dedup, manifest, packing, pii, quality_model, quality_rules, repeated_passages, sharding, simhash)
+    bpe, exact_dedup, exact_search, line_dedup, manifest, packing, pii, quality_model, quality_rules, repeated_passages,
+    sharding, simhash, vectors, whitening)
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -140,6 +141,35 @@ def document_manifest(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("verified", F.col("folded_root") == F.col("root")))
 
 
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 embeddings with the highest inner product for every fiftieth one, out of all others."""
+    rows = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding")
+    return exact_search.top_k(rows, rows.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's 16 strongest components, uncorrelated and of unit variance over the distinct embeddings.
+
+    ``deviation`` is the squared distance from the mean, times the square of ``n``: a whole
+    number, or null where it exceeds 64 bits.
+    """
+    rows = vectors.integer_vectors(spark.read.parquet(f"{base}/embeddings.parquet"), "vec_id", "embedding", 64, 1_000_000)
+    model = whitening.fit(rows, components=16)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    n, zero = F.lit(model.n).cast("long"), F.lit(0).cast("long")
+    away = F.zip_with("vector", F.lit(model.sums).cast("array<bigint>"), lambda x, total: F.try_subtract(
+        F.try_multiply(n, F.coalesce(x, zero)), total))
+    deviation = F.aggregate(away, zero, lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    # The deviation travels as part of the id, so that no join is needed.
+    whitened = whitening.whiten(rows.select(F.struct("id", deviation.alias("deviation")).alias("id"), "vector"), model)
+    shares = F.lit(model.explained).cast("array<double>")
+    return whitened.select("id.*", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
 def word_vocabulary(tokenizer_dir: str | None) -> str:
     """The word-level vocabulary in ``tokenizer_dir``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
