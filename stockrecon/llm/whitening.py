@@ -30,37 +30,42 @@ SPECTRUM = "part long, n long, mean array<double>, eigenvalues array<double>, ei
 
 
 def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far each root of ``1 + sum(weights / (poles - x)) = 0`` lies above its pole; and all ``poles - roots``.
+    """The roots of ``1 + sum(weights / (poles - x)) = 0``, and ``poles`` less each root.
 
     ``poles`` ascend strictly and ``weights`` are positive, so one root lies between two
-    neighbouring poles and one above the last. All are found at once: the terms on both
-    sides of a root are replaced by one pole each, and bisection takes over where that
-    leaves the interval.
+    neighbouring poles and one above the last. Each is measured from the nearer pole, as it
+    may be closer to it than the pole's own rounding. All are found at once: the terms on
+    both sides of a root are replaced by one pole each, and bisection takes over where
+    that leaves the interval.
     """
     gaps = np.append(np.diff(poles), weights.sum())
-    apart = poles - poles[:, None]
-    left = np.tri(len(poles), dtype=bool)
-    low, high, x = np.zeros(len(poles)), gaps.copy(), gaps / 2
-    for _ in range(60):
+    middle = 1 + (weights / (poles - poles[:, None] - gaps[:, None] / 2)).sum(1)
+    upper = (middle < 0) & (np.arange(len(poles)) < len(poles) - 1)
+    origin = np.where(upper, np.append(poles[1:], 0), poles)
+    apart, left = poles - origin[:, None], np.tri(len(poles))
+    start = np.where(upper, -gaps, 0)
+    low, high = np.where(upper, -gaps / 2, 0), np.where(upper, 0, np.where(middle < 0, gaps, gaps / 2))
+    x = (low + high) / 2
+    for _ in range(200):
         away = apart - x[:, None]
         terms = weights / away
+        f, rounding = 1 + terms.sum(1), 8 * EPS * (1 + np.abs(terms).sum(1))
+        found = np.abs(f) <= rounding
+        if found.all():
+            break
         slopes = terms / away
-        f, slope = 1 + terms.sum(1), slopes.sum(1)
+        slope, slope_left = slopes.sum(1), np.einsum("ij,ij->i", slopes, left)
         low, high = np.where(f < 0, x, low), np.where(f < 0, high, x)
-        below, above = -x, gaps - x
+        below, above = start - x, start + gaps - x
         a = (below + above) * f - below * above * slope
         b = below * above * f
-        slope_left = (slopes * left).sum(1)
         c = f - below * slope_left - above * (slope - slope_left)
         root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
         with np.errstate(all="ignore"):
             new = x + np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
-        new = np.where((new > low) & (new < high), new, (low + high) / 2)
-        done = np.abs(new - x) <= 4 * EPS * x
-        x = new
-        if done.all():
-            break
-    return x, apart - x[:, None]
+        inside = (new > low) & (new < high)
+        x = np.where(found, x, np.where(inside, new, (low + high) / 2))
+    return origin + x, apart - x[:, None]
 
 
 def add_outer_product(values: np.ndarray, vectors: np.ndarray, v: np.ndarray, factor: float
@@ -84,7 +89,7 @@ def add_outer_product(values: np.ndarray, vectors: np.ndarray, v: np.ndarray, fa
                 z[run[:-1]], z[run[-1]] = 0, -np.copysign(length, z[run[-1]])
     touched = np.flatnonzero(factor * np.abs(z) * np.sqrt(z @ z) > tiny)
     poles = values[touched]
-    moved, away = secular_roots(poles, factor * z[touched] ** 2)
+    roots, away = secular_roots(poles, factor * z[touched] ** 2)
     # The weights that have exactly these roots keep the new eigenvectors orthogonal.
     ratio = poles[:, None] - poles
     np.fill_diagonal(ratio, 1)
@@ -92,7 +97,7 @@ def add_outer_product(values: np.ndarray, vectors: np.ndarray, v: np.ndarray, fa
     turn = (exact / away).T
     turn /= np.sqrt((turn ** 2).sum(0))
     values, vectors = values.copy(), vectors.copy()
-    values[touched] = poles + moved
+    values[touched] = roots
     vectors[:, touched] = vectors[:, touched] @ turn
     order = np.argsort(values, kind="stable")
     return values[order], vectors[:, order]
@@ -156,7 +161,10 @@ def combined_spectrum(vectors: DataFrame, width: int, centred: Callable[[np.ndar
             spectrum.merge(Spectrum(r.n, r.mean, r.eigenvalues, r.eigenvectors.reshape(width, width)))
         return pd.DataFrame(spectrum.row(rows["part"].min() // MERGED))
 
-    parts = stored(vectors.select("vector").mapInArrow(follow, SPECTRUM), "spectra")
+    rows, cores = vectors.select("vector"), vectors.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:  # little data, but much work for each row
+        rows = rows.repartition(cores)
+    parts = stored(rows.mapInArrow(follow, SPECTRUM), "spectra")
     while parts.count() > 1:
         parts = stored(parts.groupBy(F.expr(f"part div {MERGED}")).applyInPandas(merge, SPECTRUM), "spectra")
     one = parts.first()

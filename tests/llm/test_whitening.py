@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from stockrecon.llm.vectors import integer_vectors
-from stockrecon.llm.whitening import Spectrum, add_outer_product, fit, whiten
+from stockrecon.llm.whitening import Spectrum, add_outer_product, fit, secular_roots, whiten
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -25,6 +25,23 @@ def test_outer_products_equal_a_full_decomposition():
         assert np.allclose(vectors.T @ vectors, np.eye(width), atol=1e-12)
 
 
+def test_long_streams_stay_exact():
+    x = np.floor(np.random.default_rng(5).normal(size=(6000, 24)) * 8)
+    x[:, 20:] = 0  # entries that never vary
+    spectrum = Spectrum.empty(24)
+    for row in x:
+        spectrum.add(row)
+    assert np.allclose(spectrum.vectors * spectrum.values @ spectrum.vectors.T, np.cov(x.T, bias=True) * len(x), atol=1e-6)
+    assert np.allclose(spectrum.vectors.T @ spectrum.vectors, np.eye(24), atol=1e-10)
+
+
+def test_roots_next_to_a_pole():
+    poles, weights = np.array([1.0, 2.0, 3.0, 1e6]), np.array([1e-30, 1.0, 1e-40, 1e-25])
+    roots, away = secular_roots(poles, weights)
+    assert (away != 0).all() and (np.diff(roots) > 0).all()
+    assert np.allclose(1 + (weights / away).sum(1), 0, atol=1e-9)
+
+
 def test_merged_spectra_equal_the_whole():
     x = np.random.default_rng(3).integers(-9, 9, (60, 5)) + [0, 1000, 0, 0, 0]
     parts = []
