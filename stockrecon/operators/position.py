@@ -72,17 +72,20 @@ def _is_quarantine(name: Column, prefix: str) -> Column:
     return F.lower(name).startswith(prefix.lower())
 
 
-def warehouse_scope(recon_scope: DataFrame, warehouse: DataFrame,
-                    rules: PositionRules = DEFAULT_RULES) -> DataFrame:
-    """Warehouses whose book stock counts for each scope (same branch, not quarantine)."""
-    usable = warehouse.where(
+def _usable_warehouses(warehouse: DataFrame, rules: PositionRules) -> DataFrame:
+    return warehouse.where(
         F.col("whouse_nm").isNotNull()
         & F.col("branch_cd").isNotNull()
         & ~_is_quarantine(F.col("whouse_nm"), rules.quarantine_prefix)
     )
+
+
+def warehouse_scope(recon_scope: DataFrame, warehouse: DataFrame,
+                    rules: PositionRules = DEFAULT_RULES) -> DataFrame:
+    """Warehouses whose book stock counts for each scope (same branch, not quarantine)."""
     return (
         recon_scope.select("comp_cd", "branch_cd")
-        .join(usable, "branch_cd")
+        .join(_usable_warehouses(warehouse, rules), "branch_cd")
         .select("comp_cd", "branch_cd", "whouse_cd", "whouse_nm")
     )
 
@@ -212,33 +215,33 @@ def scope_calendar(sources: Sources) -> DataFrame:
     )
 
 
-def _scopes_with_layout(recon_scope: DataFrame, layout: str) -> Column:
-    """The scopes of one layout as an array, evaluated once as a scalar subquery.
+def _branches_with_layout(branches: DataFrame, layout: str) -> Column:
+    """The branches of one layout as an array, evaluated once as a scalar subquery.
 
     Head-office contributions (bins of the head-office branch, automated
-    storage) belong to every head-office scope; exploding this short array
+    storage) belong to every branch with that layout; exploding this short array
     onto them avoids a join on a constant key, which would plan as a
     nested-loop join.
     """
-    return recon_scope.where(F.col("layout") == layout).select(
-        F.collect_list(F.struct("comp_cd", "branch_cd", "layout"))
+    return branches.where(F.col("layout") == layout).select(
+        F.collect_list(F.struct("branch_cd", "layout"))
     ).scalar()
 
 
 def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
-    """Per-scope stock contributions of every source row, as one long table.
+    """Summed book, bin and waiting stock of every branch and layout in use.
 
     Each source contributes one column (book, bin, waiting) and nulls for the
     others; automated storage contributes only keys, because its rows are
-    joined back without aggregation.  The union is aggregated once.
+    joined back without aggregation.  The union is aggregated once.  Scopes
+    that share a branch and layout share these sums.
     """
-    scope = sources.recon_scope.select("comp_cd", "branch_cd", "layout")
-    keys = ["comp_cd", "branch_cd", "layout", "snapshot_ts", "prod_cd"]
+    branches = sources.recon_scope.select("branch_cd", "layout").distinct()
+    keys = ["branch_cd", "layout", "snapshot_ts", "prod_cd"]
     nothing = F.lit(None).cast("bigint")
 
-    usable = warehouse_scope(sources.recon_scope, sources.warehouse, rules).join(
-        scope, ["comp_cd", "branch_cd"]
-    ).select("comp_cd", "branch_cd", "layout", "whouse_cd")
+    usable = _usable_warehouses(sources.warehouse, rules).join(branches, "branch_cd").select(
+        "branch_cd", "layout", "whouse_cd")
     book = (
         sources.ledger.where(F.col("trbl_yn") == 0)
         .join(usable, "whouse_cd")
@@ -246,14 +249,12 @@ def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
                 nothing.alias("io"))
     )
 
-    hq_scopes = _scopes_with_layout(sources.recon_scope, rules.head_office_layout)
-    hq_bins = _head_office_bins(sources.bin_location, rules).select(
-        F.explode(hq_scopes).alias("s"), "loc_barcode"
-    ).select("s.comp_cd", "s.branch_cd", "s.layout", "loc_barcode")
-    bins = hq_bins.unionByName(
-        _overseas_bins(sources.recon_scope, sources.bin_location, rules)
-        .withColumn("layout", F.lit(rules.overseas_layout))
-        .select("comp_cd", "branch_cd", "layout", "loc_barcode")
+    head_offices = _branches_with_layout(branches, rules.head_office_layout)
+    bins = _head_office_bins(sources.bin_location, rules).select(
+        F.explode(head_offices).alias("b"), "loc_barcode"
+    ).select("b.branch_cd", "b.layout", "loc_barcode").unionByName(
+        branches.where(F.col("layout") == rules.overseas_layout)
+        .join(sources.bin_location, "branch_cd").select("branch_cd", "layout", "loc_barcode")
     )
     located = (
         sources.bin_stock.join(bins, "loc_barcode")
@@ -261,14 +262,14 @@ def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
     )
 
     pending = (
-        sources.waiting.join(scope, "branch_cd")
+        sources.waiting.join(branches, "branch_cd")
         .select(*keys, nothing.alias("cms"), nothing.alias("loc"), F.col("io_qty").alias("io"))
     )
 
     agv_keys = (
         agv_rows(sources.agv_base, sources.agv_flow)
-        .select(F.explode(hq_scopes).alias("s"), "snapshot_ts", "prod_cd")
-        .select("s.comp_cd", "s.branch_cd", "s.layout", "snapshot_ts", "prod_cd",
+        .select(F.explode(head_offices).alias("b"), "snapshot_ts", "prod_cd")
+        .select("b.branch_cd", "b.layout", "snapshot_ts", "prod_cd",
                 nothing.alias("cms"), nothing.alias("loc"), nothing.alias("io"))
     )
 
@@ -280,6 +281,14 @@ def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
     )
 
 
+def _with_companies(rows: DataFrame, recon_scope: DataFrame) -> DataFrame:
+    """Give every scope row, listed twice or without a company or not, its own copy of ``rows``."""
+    scopes = recon_scope.select("comp_cd", F.col("branch_cd").alias("scope_branch"),
+                                F.col("layout").alias("scope_layout"))
+    same = F.col("branch_cd").eqNullSafe(F.col("scope_branch")) & (F.col("layout") == F.col("scope_layout"))
+    return rows.join(scopes, same).drop("scope_branch", "scope_layout")
+
+
 def _assemble(frame: DataFrame, rules: PositionRules) -> DataFrame:
     """Warehouse, waiting and flag columns from the attached totals and AGV rows."""
     layout = F.col("layout")
@@ -324,7 +333,7 @@ def keep_nonzero(position: DataFrame) -> DataFrame:
 
 
 def stock_position(sources: Sources, rules: PositionRules = DEFAULT_RULES) -> DataFrame:
-    """The position: one row per scope, snapshot and product row, after the zero filter.
+    """The position: one row per scope row, snapshot and product row, after the zero filter.
 
     Products with no source row at a scope and snapshot always fail the zero
     filter, so instead of expanding every product to every scope and snapshot
@@ -333,7 +342,7 @@ def stock_position(sources: Sources, rules: PositionRules = DEFAULT_RULES) -> Da
     shuffle), joined to the product dimension, then to the AGV rows.
     """
     dim = product_dim(sources.product, sources.product_lang, sources.brand_lang, rules)
-    totals = _stock_parts(sources, rules).join(dim, "prod_cd")
+    totals = _with_companies(_stock_parts(sources, rules), sources.recon_scope).join(dim, "prod_cd")
     with_agv = _attach_agv(totals, agv_rows(sources.agv_base, sources.agv_flow), rules)
     return keep_nonzero(_assemble(with_agv, rules)).select(*POSITION_COLUMNS)
 
@@ -350,9 +359,9 @@ def _dense_totals(sources: Sources, rules: PositionRules) -> DataFrame:
         "brand_nm", "prod_use_yn",
     )
     parts = _stock_parts(sources, rules)
-    return dense.join(
-        parts, ["comp_cd", "branch_cd", "layout", "snapshot_ts", "prod_cd"], "left"
-    )
+    exact = ["layout", "snapshot_ts", "prod_cd"]
+    same = [dense[c] == parts[c] for c in exact] + [dense["branch_cd"].eqNullSafe(parts["branch_cd"])]
+    return dense.join(parts, same, "left").select(*[dense[c] for c in dense.columns], "cms_qty", "loc_qty", "io_qty")
 
 
 def attach_totals(sources: Sources, rules: PositionRules = DEFAULT_RULES) -> DataFrame:
