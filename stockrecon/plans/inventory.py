@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
-from stockrecon.operators import drift, position, quality, snapshot, trends
+from stockrecon.operators import codes, drift, periods, position, quality, snapshot, trends
 from stockrecon.sinks.tables import stored, write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
@@ -240,9 +240,22 @@ def validate_source_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts
 
 
+def code_match_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many mismatches come only from codes with wrong case or trailing spaces."""
+    sources = _sources(spark, base_dir)
+    before, after = (snapshot.score_positions(position.stock_position(s))
+                     for s in (sources, codes.with_right_codes(sources)))
+    return codes.match_impact(before, after)
+
+
 # ---------------------------------------------------------------- trends
 
 
+def stock_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product's periods of unchanged stock, over all snapshots."""
+    return periods.stock_periods(snapshot_history(spark, _sources(spark, base_dir)))
+
+
 def accuracy_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.accuracy_trend(snapshot_history(spark, _sources(spark, base_dir)))
 
