@@ -7,8 +7,8 @@ place, so a join on hashed members finds all such pairs without comparing lines
 with each other. A member's hash combines running hashes from both ends of the line,
 so a line of n words costs n steps, not n squared.
 
-Lines with less than ``MIN_WORDS`` words must repeat an earlier line word for word: in
-the others one word is at most a fifth of the line. Blank lines only part others and stay.
+Lines with less than ``min_words`` words must repeat an earlier line word for word: by
+default, one word is at most a fifth of the others. Blank lines only part others and stay.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockrecon.llm.words import let, words
 from stockrecon.sinks.tables import stored
 
+#: Words that a line needs for one of them to differ, unless the caller says otherwise.
 MIN_WORDS = 5
 #: The hashes of a line's two halves name it; those of the line less one word find longer and shorter neighbours.
 KEY = ["head_key", "tail_key"]
@@ -26,10 +27,14 @@ SHORTER = ["shorter_head", "shorter_tail"]
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line: where it stands (``at``) and its text. A null text has one empty line."""
+    """Every line: where it stands (``at``) and its text. A null text has one empty line.
+
+    A hash of its text tells a document from others with the same id.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode_outer(F.split(text, "\n")).alias("line", "text"))
-    return lines.select(F.struct("doc", "line").alias("at"), "text")
+    lines = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("body"),
+                        F.posexplode_outer(F.split(text, "\n")).alias("line", "text"))
+    return lines.select(F.struct("doc", "body", "line").alias("at"), "text")
 
 
 def half_keys(w: Column, shorter: Column) -> tuple[Column, Column]:
@@ -43,33 +48,30 @@ def half_keys(w: Column, shorter: Column) -> tuple[Column, Column]:
             F.xxhash64(shorter, F.lit("tail"), F.slice(w, half - shorter, shorter - half)))
 
 
-def with_keys(lines: DataFrame) -> DataFrame:
+def with_keys(lines: DataFrame, min_words: int) -> DataFrame:
     """Add the hashes of a line's halves, which name the line, and those of the line less one word.
 
-    Lines with less than ``MIN_WORDS`` words have no neighbours, so the latter are null.
+    Lines with less than ``min_words`` words have no neighbours, so the latter are null.
     """
     n = F.size("words")
-    shorter = (F.when(n >= MIN_WORDS, key) for key in half_keys(F.col("words"), n - 1))
+    shorter = (F.when(n >= min_words, key) for key in half_keys(F.col("words"), n - 1))
     hashes = (*half_keys(F.col("words"), n), *shorter)
     return lines.withColumns(dict(zip((*KEY, *SHORTER), hashes)))
 
 
-def read_lines(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def read_lines(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """The words of the lines that ``wanted`` names by key and first place, one row for each key.
 
-    Every document is split once, however many of its lines are wanted. Where rows share an
-    id, the key tells which of them holds the line.
+    Every document is split once, however many of its lines are wanted.
     """
-    of_doc = wanted.groupBy(F.col("first.doc").alias("doc")).agg(
+    of_doc = wanted.groupBy("first.doc", "first.body").agg(
         F.collect_list(F.struct(*KEY, F.col("first").alias("at"))).alias("wanted"))
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
     picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda w: F.struct(
         w.alias("w"), words(F.get(x, w["at"]["line"])).alias("words"))))
-    found = (texts.join(of_doc, "doc").select(F.explode(picked).alias("x"))
+    found = (texts.join(of_doc, ["doc", "body"]).select(F.explode(picked).alias("x"))
              .select("x.w.at", "x.words", "x.w"))
-    same = (F.col(KEY[0]) == F.col("w")[KEY[0]]) & (F.col(KEY[1]) == F.col("w")[KEY[1]])
-    return (with_keys(found.where(F.size("words") >= MIN_WORDS)).where(same)
-            .select(*KEY, "at", "words").dropDuplicates(KEY))
+    return found.select(*(F.col("w")[name].alias(name) for name in KEY), "at", "words").dropDuplicates(KEY)
 
 
 def neighbourhood(lines: DataFrame) -> DataFrame:
@@ -102,16 +104,18 @@ def one_word_apart(a: Column, b: Column) -> Column:
     return (longest - shortest <= 1) & (alike(a, b) + alike(F.reverse(a), F.reverse(b)) >= longest - 1)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc, line)`` of every line that repeats an earlier one, long ones with at most one word changed.
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+                   ) -> DataFrame:
+    """``(doc, body, line)`` of every line that repeats an earlier one, long ones with at most one word changed.
 
-    Earlier means a smaller id, or the same id and a smaller line number. All lines are
-    judged on the input, not on what is left of it.
+    Earlier means a smaller id, or the same id and text and a smaller line number; different
+    texts under one id stand in the order of their hashes, ``body``. All lines are judged on
+    the input, not on what is left of it.
     """
     # As the output of explode the words are found once; a filter would find them again.
     split = corpus_lines(docs, id_col, text_col).select(
         "at", F.explode_outer(F.array(words(F.col("text")))).alias("words"))
-    lines = stored(with_keys(split.where(F.size("words") > 0)).drop("words"), "lines")
+    lines = stored(with_keys(split.where(F.size("words") > 0), min_words).drop("words"), "lines")
     firsts = stored(lines.groupBy(*KEY, *SHORTER).agg(F.min("at").alias("first")), "first-lines")
 
     # Only lines that share a half with a different line can have a neighbour.
@@ -121,7 +125,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     likely = halves.join(shared, "half", "left_semi").select("id").distinct()
     wanted = long.withColumn("id", F.xxhash64(*KEY)).join(likely, "id", "left_semi").select(*KEY, "first")
     # Numbered in the corpus's order, so that a number stands for a line and its place.
-    candidates = stored(read_lines(docs, wanted, id_col, text_col).orderBy("at")
+    candidates = stored(read_lines(docs, wanted, id_col, text_col, min_words).orderBy("at")
                         .select(F.monotonically_increasing_id().alias("nr"), *KEY, "words"), "candidate-lines")
 
     # All lines that share a member are neighbours of each other, so the earliest one decides.
@@ -136,21 +140,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     judged = firsts.select(*KEY, "first").join(near, KEY, "left")
     return (lines.select(*KEY, "at").join(judged, KEY).where(F.col("near") | (F.col("at") != F.col("first")))
-            .select("at.doc", "at.line").distinct())
+            .select("at.doc", "at.body", "at.line").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+                        ) -> DataFrame:
     """``docs`` without repeated lines, and ``n_dropped``, the number of lines taken out.
 
-    Null and empty texts and blank lines stay as they are. Rows that share an id count as
-    one document; rows without an id keep all their lines. An existing ``n_dropped`` column is replaced.
+    Lines of ``min_words`` words or more repeat an earlier one if at most one word differs,
+    shorter ones only word for word. Null and empty texts and blank lines stay as they are.
+    Rows that share id and text count as one document; rows without an id keep all their lines. An existing ``n_dropped`` column is replaced.
     """
     known = docs.where(F.col(id_col).isNotNull())
-    dropped = (repeated_lines(known, id_col, text_col).groupBy(F.col("doc").alias("__doc"))
+    dropped = (repeated_lines(known, id_col, text_col, min_words)
+               .groupBy(F.col("doc").alias("__doc"), F.col("body").alias("__body"))
                .agg(F.collect_set("line").alias("__lines")))
     lines = F.split(F.col(text_col), "\n")
     left = let(lines, lambda x: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("__lines")), lambda i: F.get(x, i)), "\n"))
-    joined = docs.drop("n_dropped").join(dropped, F.col(id_col) == F.col("__doc"), "left")
+    same = (F.col(id_col) == F.col("__doc")) & (F.xxhash64(text_col) == F.col("__body"))
+    joined = docs.drop("n_dropped").join(dropped, same, "left")
     return (joined.withColumn(text_col, F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(left))
-            .withColumn("n_dropped", F.coalesce(F.size("__lines"), F.lit(0)).cast("long")).drop("__doc", "__lines"))
+            .withColumn("n_dropped", F.coalesce(F.size("__lines"), F.lit(0)).cast("long")).drop("__doc", "__body", "__lines"))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from stockrecon.llm.words import let
 
 ROUNDS = 8
-#: Days from FIRST_DAY to the end of 2099; the product of DAY_BASES.
+#: Dates stay in their era of 200 years, counted from FIRST_DAY; DAYS is the product of DAY_BASES.
 FIRST_DAY, DAYS, DAY_BASES = "1900-01-01", 73_049, (17, 4_297)
-#: A date is permuted until its day suits; that more steps are needed has a chance of 1 in 10^21.
-DATE_STEPS = 100
+#: A date is permuted until its day suits. That more steps are needed has a chance of 1 in 10^21, and of
+#: 1 in 10^10 in the eras that calendars with four digits for the year cut short.
+DATE_STEPS, CALENDAR = 100, ("0001-01-01", "9999-12-31")
 #: The countries of international bank account numbers, by the number's length.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -27,7 +28,8 @@ IBAN_COUNTRIES = {
     25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 
-EMAIL = r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
+#: The last group gives nothing back, so that long names don't fill the stack.
+EMAIL = r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
 OCTETS = r"\d{1,3}(?:\.\d{1,3}){3}(?![.\d]*\d)"
 DATE = r"\d{4}-\d\d-\d\d(?!\d)|\d\d/\d\d/\d{4}(?!\d)|\d\d\.\d\d\.\d{4}(?!\d)"
 CARD = r"\d{13,19}(?!\w)|\d{4}(?:[ -]\d{4}){3}(?!\w)|\d{4}[ -]\d{6}[ -]\d{5}(?!\w)"
@@ -72,9 +74,9 @@ def _permute_text(text: Column, kind: str, key: str, classes) -> Column:
     def within(codes: Column) -> Column:
         ranges = F.transform(codes, lambda c, i: F.struct(
             classes(c, i)[0].cast("long").alias("low"), classes(c, i)[1].cast("long").alias("size")))
-        return let(ranges, lambda r: let(
-            permute(F.transform(codes, lambda c, i: c - F.get(r, i)["low"]), r["size"], F.lit(kind), key),
-            lambda x: F.array_join(F.transform(x, lambda v, i: F.char(v + F.get(r, i)["low"])), "")))
+        return let(ranges, lambda r: let(r["size"], lambda sizes: let(
+            permute(F.transform(codes, lambda c, i: c - F.get(r, i)["low"]), sizes, F.lit(kind), key),
+            lambda x: F.array_join(F.transform(x, lambda v, i: F.char(v + F.get(r, i)["low"])), ""))))
 
     return let(_codes(text), within)
 
@@ -175,16 +177,19 @@ def _date(value: Column, key: str) -> Column:
         return F.date_add(first_day, d.cast("int"))
 
     def step(d: Column) -> Column:
-        new = permute(F.array(F.floor(d / large), d % large), F.array(*(F.lit(b).cast("long") for b in DAY_BASES)),
+        era, place = F.floor(d / DAYS), F.pmod(d, F.lit(DAYS))
+        new = permute(F.array(F.floor(place / large), place % large), F.array(*(F.lit(b).cast("long") for b in DAY_BASES)),
                       F.lit("date"), key)
-        return let(new, lambda x: x[0] * large + x[1])
+        return let(new, lambda x: era * DAYS + x[0] * large + x[1])
 
     def moved(d: Column) -> Column:
-        late = F.dayofmonth(date(d)) > 12
-        new = let(late, lambda l: F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), step(d), lambda x, _: F.when(
-            (F.dayofmonth(date(x)) > 12) == l, x).otherwise(step(x))))
+        def suits(x: Column, late: Column) -> Column:
+            return date(x).between(*(F.lit(day).cast("date") for day in CALENDAR)) & ((F.dayofmonth(date(x)) > 12) == late)
+
+        new = let(F.dayofmonth(date(d)) > 12, lambda late: F.aggregate(
+            F.sequence(F.lit(1), F.lit(DATE_STEPS)), step(d), lambda x, _: F.when(suits(x, late), x).otherwise(step(x))))
         sign = F.substr(value, F.lit(3), F.lit(1))
-        return F.when(d.between(0, DAYS - 1), let(date(new), lambda x: F.when(iso, F.date_format(x, "yyyy-MM-dd")).otherwise(
+        return F.when(d.isNotNull(), let(date(new), lambda x: F.when(iso, F.date_format(x, "yyyy-MM-dd")).otherwise(
             F.replace(F.when(day_first.isNotNull(), F.date_format(x, "dd/MM/yyyy"))
                       .otherwise(F.date_format(x, "MM/dd/yyyy")), F.lit("/"), sign))))
 

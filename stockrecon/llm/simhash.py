@@ -150,8 +150,8 @@ def link_fingerprints(prints: DataFrame, radius: int, cell_rows: int = 30_000) -
         F.sequence(F.lit(0), n["splits"] - 1), lambda p: F.struct(n["grp"].alias("grp"), p.alias("part")))))
     # A cell travels as one row, its fingerprints packed in an array.
     packed = (prints.join(F.broadcast(cells), "ones").groupBy(mine.alias("mine"))
-              .agg(F.collect_list("fingerprint").alias("values"), F.flatten(F.collect_set(others)).alias("others")))
-    dealt = (packed.select("mine", "values", F.explode(F.array_distinct("others")).alias("other"))
+              .agg(F.collect_list("fingerprint").alias("values"), F.first("near").alias("near")))
+    dealt = (packed.select("mine", "values", F.explode(others).alias("other"))
              .select("values", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"),
                      (F.col("mine") <= F.col("other")).alias("is_low")))
     n_pairs = sum(splits[g] * splits[h] for _, g, _, near in {x[1]: x for x in plan}.values() for h in near)
@@ -164,35 +164,38 @@ def link_fingerprints(prints: DataFrame, radius: int, cell_rows: int = 30_000) -
         pairs = ((a, b + offset) for a, b in close_pairs(x[:len(parts[0])], x[offset:], radius))
         return pd.DataFrame(spanning_links(values, pairs), columns=["a", "b"])
 
-    # One task for each pair of cells or so: they are small rows with much work.
-    return dealt.repartition(max(n_pairs, 1), "low", "high").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    # Small rows with much work: few pairs of cells get a task each, many are shared out.
+    tasks = min(n_pairs, 20 * prints.sparkSession.sparkContext.defaultParallelism)
+    return dealt.repartition(max(tasks, 1), "low", "high").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
-                    radius: int = 4) -> DataFrame:
-    """One row per input row: the id, ``fingerprint`` and ``component_id``.
+                    radius: int = 4, carry: list[str] | None = None) -> DataFrame:
+    """One row per input row: the id, ``carry`` (default: no more columns), ``fingerprint`` and ``component_id``.
 
     Two texts are linked when their fingerprints differ in at most ``radius`` bits.
     ``component_id`` is the smallest id that a chain of links reaches. Null ids are
     never the smallest unless a component has no other; repeated rows each get a row;
     an empty table gives an empty result.
     """
-    prints = stored(fingerprints(docs, text_col, shingle, [id_col]), "fingerprints")
+    prints = stored(fingerprints(docs, text_col, shingle, [id_col, *(carry or [])]), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     links = link_fingerprints(distinct.select("fingerprint"), radius)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint").select(id_col, *(carry or []), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                          radius: int = 4) -> DataFrame:
     """The documents with the smallest id of each component, with their own columns.
 
-    Documents without an id can't be told apart and stay.
+    Documents without an id can't be told apart and stay. Different texts under one id are
+    judged separately.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, radius)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    known = docs.withColumn("__body", F.xxhash64(text_col))
+    found = near_duplicates(known, id_col, text_col, shingle, radius, ["__body"])
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col, "__body")
+    return known.join(dropped, [id_col, "__body"], "left_anti").select(*docs.columns)

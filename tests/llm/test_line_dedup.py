@@ -63,6 +63,19 @@ def test_short_lines_go_if_repeated_word_for_word(spark):
     assert got == ["", "All rights reserved.\n\nHome", "All rights waived.\n\nHome page"]
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    old, new = "one two three four five", "six seven eight nine ten"
+    docs = spark.createDataFrame([(1, old), (5, f"{old}\n{new} new"), (5, "unlike all other lines here\nthat stand elsewhere")],
+                                 "doc_id long, text string")
+    got = sorted(r.text for r in drop_repeated_lines(docs).collect())
+    assert got == [old, f"{new} new", "unlike all other lines here\nthat stand elsewhere"]
+
+
+def test_the_least_length_of_inexact_repeats_is_an_argument(spark):
+    docs = documents(spark, ["red green blue", "red green black"])
+    assert [drop_repeated_lines(docs, min_words=n).where("text = ''").count() for n in (3, 4)] == [1, 0]
+
+
 def test_one_word_apart(spark):
     rng = random.Random(2)
     pairs = [([rng.choice("ab") for _ in range(rng.randint(1, 6))], [rng.choice("ab") for _ in range(rng.randint(1, 6))])

@@ -78,6 +78,12 @@ def test_components_of_chains_stars_and_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_separately(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (5, "a b c d e"), (5, "quite another text of its own")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == \
+        [(1, "a b c d e"), (5, "quite another text of its own")]
+
+
 def test_null_ids_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(2, "a b c d e", 1), (2, "a b c d e", 1), (None, "a b c d e", 2)],
                                  "doc_id long, text string, fingerprint int")
