@@ -9,6 +9,7 @@ change CSV and the alert of each folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from stockrecon.operators import catalog as cat
 from stockrecon.operators import drift, report
-from stockrecon.sinks.files import save_processed_files, write_csv_with_bom
-from stockrecon.sinks.history import month_of
+from stockrecon.session import work_dir
+from stockrecon.sinks.files import move_files, save_processed_files, write_csv_with_bom
+from stockrecon.sinks.history import month_of, snapshot_stamp
 from stockrecon.sinks.results import read_keyed, write_keyed
 from stockrecon.sinks.tables import stored
 from stockrecon.sources import snapshot_files as sf
@@ -109,9 +111,9 @@ def drift_report(spark: SparkSession, root: str, as_of: dt.datetime, out_dir: st
     """Changed products of each folder's two newest files, ranked within direction.
 
     With ``out_dir`` the run also writes, for each folder, a ``summary`` row, the Markdown
-    text in ``reports``, its changes as CSV in ``changes`` and an alert in ``alerts`` if
+    text in ``reports``, its changes as CSV below ``changes`` and an alert in ``alerts`` if
     anything changed and ``receivers`` (``folder, dm_receiver``) names somebody. A rerun
-    replaces them.
+    replaces them; ``current_changes`` lists the CSV files that hold.
     """
     comparison = newest_comparison(spark, root, as_of)
     ranked = _with_rank(drift.changed_items(comparison)).select(*FILE_DRIFT_COLUMNS, "direction", "rank")
@@ -122,14 +124,36 @@ def drift_report(spark: SparkSession, root: str, as_of: dt.datetime, out_dir: st
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
     lines = report.format_change_rows(ranked, link_template)
     report.report_documents(summary, lines, OUT_PAIR).write.mode("overwrite").parquet(f"{out_dir}/reports")
-    changes = ranked.withColumn("folder_name", F.replace("folder", F.lit("/"), F.lit("_")))
-    write_csv_with_bom(changes, f"{out_dir}/changes", partition_cols=["folder_name"], order_cols=["direction", "rank"])
+    publish_changes(ranked, summary, out_dir)
     if receivers is None:
         receivers = spark.createDataFrame([], "folder string, dm_receiver string")
     report.alert_outbox(summary, receivers, OUT_PAIR, ["folder"]).write.mode("overwrite").parquet(f"{out_dir}/alerts")
     return ranked
 
 
+def publish_changes(ranked: DataFrame, summary: DataFrame, out_dir: str) -> None:
+    """Save each folder's changes as ``changes/<folder>/<snapshot>_<run>.csv``, then list the file as current.
+
+    Files are complete before the list names them. A folder and snapshot of ``summary``
+    without changes loses its place in the list; those of other snapshots keep theirs.
+    """
+    spark, run = ranked.sparkSession, uuid.uuid4().hex[:12]
+    written = work_dir(spark, "change-parts")
+    stamped = ranked.withColumns({"site": F.col("folder"), "stamp": snapshot_stamp(F.col("snapshot_ts"))})
+    write_csv_with_bom(stamped, written, ["site", "stamp"], ["direction", "rank"], one_file=True)
+    move_files(spark, written, f"{out_dir}/changes", lambda site, stamp: f"{site}/{stamp}_{run}.csv")
+    path = F.concat("folder", F.lit("/"), snapshot_stamp(F.col("snapshot_ts")), F.lit(f"_{run}.csv"))
+    files = summary.where("changed > 0").select("folder", "snapshot_ts", path.alias("path"))
+    write_keyed(files, summary.select("folder", "snapshot_ts"), f"{out_dir}/current-changes", ["folder"], ["snapshot_ts"])
+
+
+def current_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``folder, snapshot_ts, path`` of the change files that hold; paths are below ``changes``."""
+    layout = "path string, _empty boolean, snapshot_ts timestamp_ntz, folder string, snapshot_ts_id string"
+    return spark.read.schema(layout).parquet(f"{out_dir}/current-changes").where("not _empty").select(
+        "folder", "snapshot_ts", "path")
+
+
 def file_drift_summary(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
     return drift.drift_summary(newest_comparison(spark, root, as_of), OUT_PAIR).select(
         *OUT_PAIR, "compared", "changed", "changed_pct", "mean_change", "max_change",
@@ -266,10 +290,9 @@ def clean_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     """UTF-8 files without their all-empty rows; optionally saved as ``processed_<name>``.
 
     Each kept row is rendered back to CSV text (cells quoted when they hold a
-    comma, a quote or a line break).
+    comma, a quote or a line break).  A file of which no row is left keeps its header.
     """
-    rows = sf.parsed_rows(decoded(spark, root)).where(F.col("charset") == "utf-8")
-    kept = sf.drop_empty_rows(rows)
+    files = decoded(spark, root).where(F.col("charset") == "utf-8")
     quoted = F.transform(
         F.col("cells"),
         lambda c: F.when(c.isNull(), F.lit("")).when(
@@ -277,11 +300,13 @@ def clean_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
                                           F.lit('"'))
         ).otherwise(c),
     )
-    out = kept.select("file_path", "line_no", "header_line",
-                      F.array_join(quoted, ",").alias("row_text"))
+    kept = sf.drop_empty_rows(sf.parsed_rows(files)).select(
+        "file_path", "line_no", F.array_join(quoted, ",").alias("row_text"))
     if out_dir is not None:
-        save_processed_files(out, out_dir, header_col="header_line")
-    return out.drop("header_line")
+        headers = files.select("file_path", F.lit(1).alias("line_no"),
+                               F.element_at(sf.records_of(F.col("text")), 1).alias("text"))
+        save_processed_files(headers.unionByName(kept.withColumnRenamed("row_text", "text")), out_dir)
+    return kept
 
 
 def snapshot_lines_files(lines: DataFrame) -> DataFrame:

@@ -328,10 +328,10 @@ def write_report_text(docs: DataFrame, out_dir: str) -> None:
 
 def read_report_text(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each saved report as written (the writer's final line break removed)."""
-    raw = spark.read.text(out_dir, wholetext=True)
+    layout = "value string, comp_cd string, branch_cd int, snapshot_id string"
+    raw = spark.read.schema(layout).text(out_dir, wholetext=True)
     return raw.select(
-        F.col("comp_cd").cast("string").alias("comp_cd"),
-        F.col("branch_cd").cast("int").alias("branch_cd"),
+        "comp_cd", "branch_cd",
         F.to_timestamp(F.col("snapshot_id"), "yyyy-MM-dd_HHmm").cast("timestamp_ntz")
         .alias("snapshot_ts"),
         F.expr("substring(value, 1, length(value) - 1)").alias("text"),

@@ -29,6 +29,9 @@ from stockrecon.functions.quantity import coerce_quantity
 KOREAN_CODEPAGE = "x-windows-949"
 # A cell after its comma: quoted, with doubled quotes inside, or plain.
 CELL = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A record up to its line break: line breaks within quoted cells belong to it.
+QUOTED = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
+RECORD = rf"{QUOTED}(?:,{QUOTED})*+(?:\n|\z)"
 
 # Header names of each canonical column, Korean layout first, then the older
 # English layout.
@@ -133,11 +136,18 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def records_of(text: Column) -> Column:
+    """The records of a CSV text; most are one line, but quoted cells may hold line breaks."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)), lambda r: F.regexp_replace(r, r"\r?\n\z", ""))
+    # The last match is the empty rest behind the last record.
+    return F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1)))
+
+
 def cells_of(line: Column) -> Column:
     """The cells of one CSV line as an array of any width; empty cells are null."""
     def unquote(cell: Column) -> Column:
-        inner = F.regexp_extract(cell, '^"(.*)"[^"]*$', 1)
-        return F.when(cell.startswith('"') & cell.rlike('^".*"'), F.replace(inner, F.lit('""'), F.lit('"'))) \
+        inner = F.regexp_extract(cell, '(?s)^"(.*)"[^"]*$', 1)
+        return F.when(cell.startswith('"') & cell.rlike('(?s)^".*"'), F.replace(inner, F.lit('""'), F.lit('"'))) \
             .when(cell != "", cell)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1)), unquote)
@@ -158,16 +168,13 @@ def parsed_rows(files: DataFrame) -> DataFrame:
     Columns: ``file_path, modified_ts, charset, line_no, last_line_no, line,
     cells, has_accuracy`` and the six canonical text columns (null where the
     file lacks the column or the line ends before it).  Empty cells are null; cell text is kept exactly.
+    A record counts as one line, also where a quoted cell holds line breaks.
     """
-    lines = F.split(F.col("text"), "\r?\n")
-    with_header = files.withColumn("header_line", F.element_at(lines, 1)).withColumn(
+    with_header = files.withColumn("_lines", records_of(F.col("text"))).withColumn(
+        "header_line", F.element_at("_lines", 1)).withColumn(
         "_header", F.transform(cells_of(F.col("header_line")), lambda c: F.trim(c)))
     exploded = (
-        with_header.withColumn(
-            "_lines",
-            F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1))
-            .otherwise(lines),
-        )
+        with_header
         .select("file_path", "modified_ts", "charset", "_header", "header_line",
                 F.size("_lines").alias("last_line_no"),
                 F.posexplode("_lines").alias("_pos", "line"))
@@ -188,7 +195,8 @@ def parsed_rows(files: DataFrame) -> DataFrame:
 
 
 def is_blank(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    """Null, or nothing but white space of any kind."""
+    return text.isNull() | text.rlike(r"(?U)^\s*\z")
 
 
 def drop_footer(rows: DataFrame, mode: str = "if_blank") -> DataFrame:

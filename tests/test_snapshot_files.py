@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -126,4 +127,38 @@ def test_the_report_writes_its_four_outputs(spark, tmp_path):
         bodies = {r.folder: r.body for r in spark.read.parquet(f"{out}/reports").collect()}
         assert "**[A]" in bodies["s/one"] and "No product changed" in bodies["s/two"]
         assert [r.dmReceiver for r in spark.read.parquet(f"{out}/alerts").collect()] == ["kim"]
-        assert [r.folder_name for r in spark.read.option("header", True).csv(f"{out}/changes").collect()] == ["s_one"]
+        assert current(spark, out) == [("s/one", "2026-02-03", ["A"])]
+    # The next day's report leaves that file alone; a rerun that finds no changes takes its own away.
+    write_export(root, "s/two/2026-02/Stock_2026-02-04_0800.csv", [header, "B,b,3,1,0"])
+    file_jobs.drift_report(spark, root, AS_OF + dt.timedelta(days=1), out, receivers)
+    assert current(spark, out) == [("s/one", "2026-02-03", ["A"]), ("s/two", "2026-02-04", ["B"])]
+    write_export(root, "s/one/2026-02/Stock_2026-02-03_0800.csv", [header, "A,a,10,10,0"])
+    file_jobs.drift_report(spark, root, AS_OF + dt.timedelta(days=1), out, receivers)
+    assert current(spark, out) == [("s/two", "2026-02-04", ["B"])]
+
+
+def current(spark, out):
+    """Folder, day and codes of each change file that holds."""
+    found = []
+    for r in file_jobs.current_changes(spark, out).collect():
+        with open(f"{out}/changes/{r.path}", encoding="utf-8-sig", newline="") as file:
+            found.append((r.folder, str(r.snapshot_ts.date()), [row["prod_cd"] for row in csv.DictReader(file)]))
+    return sorted(found)
+
+
+def test_records_span_lines_and_odd_white_space(spark, tmp_path):
+    header = "prod_cd,prod_nm,cms_total_qty,wms_total_qty,waiting_qty"
+    write_export(tmp_path / "in", "a/b/Stock_2026-02-01_0800.csv", [
+        header, 'A,"two', 'lines, ""quoted""",5,4,\u00a01\u3000', 'B,5" pipe,1,1,0', "", "\t\u00a0,total,6,5,1"])
+    write_export(tmp_path / "in", "a/b/Stock_2026-02-02_0800.csv", [header])
+    write_export(tmp_path / "in", "a/b/Stock_2026-02-03_0800.csv", [header, ",,,,"])
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows, _ = file_jobs.ingest(spark, root)
+    got = {r.line_no: (r.prod_cd, r.prod_nm, int(r.cms_qty), int(r.waiting_qty)) for r in rows.where("file_path like '%01_0800%'").collect()}
+    assert got == {2: ("A", 'two\nlines, "quoted"', 5, 1), 3: ("B", '5" pipe', 1, 0), 4: (None, None, 0, 0)}
+    file_jobs.clean_csv(spark, root, out)
+    saved = {p.name: p.read_text(encoding="utf-8") for p in (tmp_path / "out" / "a" / "b").iterdir() if p.suffix == ".csv"}
+    assert saved == {
+        "processed_Stock_2026-02-01_0800.csv": f'﻿{header}\nA,"two\nlines, ""quoted""",5,4,\u00a01\u3000\n'
+                                               'B,"5"" pipe",1,1,0\n\t\u00a0,total,6,5,1\n',
+        "processed_Stock_2026-02-02_0800.csv": f"﻿{header}\n", "processed_Stock_2026-02-03_0800.csv": f"﻿{header}\n"}
