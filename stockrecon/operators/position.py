@@ -109,7 +109,7 @@ def book_stock(recon_scope: DataFrame, warehouse: DataFrame, ledger: DataFrame,
     )
 
 
-def _head_office_bins(bin_location: DataFrame, rules: PositionRules) -> DataFrame:
+def head_office_bins(bin_location: DataFrame, rules: PositionRules) -> DataFrame:
     zone = F.col("zone")
     return bin_location.where(
         (F.col("branch_cd") == rules.head_office_branch)
@@ -125,7 +125,7 @@ def location_stock(bin_location: DataFrame, bin_stock: DataFrame,
     excluded; barcodes with stray spaces or not registered never match.
     """
     return (
-        bin_stock.join(_head_office_bins(bin_location, rules), "loc_barcode")
+        bin_stock.join(head_office_bins(bin_location, rules), "loc_barcode")
         .groupBy("snapshot_ts", "prod_cd")
         .agg(F.sum("qty").alias("qty"))
     )
@@ -228,7 +228,7 @@ def _branches_with_layout(branches: DataFrame, layout: str) -> Column:
     ).scalar()
 
 
-def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
+def stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
     """Summed book, bin and waiting stock of every branch and layout in use.
 
     Each source contributes one column (book, bin, waiting) and nulls for the
@@ -250,7 +250,7 @@ def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
     )
 
     head_offices = _branches_with_layout(branches, rules.head_office_layout)
-    bins = _head_office_bins(sources.bin_location, rules).select(
+    bins = head_office_bins(sources.bin_location, rules).select(
         F.explode(head_offices).alias("b"), "loc_barcode"
     ).select("b.branch_cd", "b.layout", "loc_barcode").unionByName(
         branches.where(F.col("layout") == rules.overseas_layout)
@@ -281,7 +281,7 @@ def _stock_parts(sources: Sources, rules: PositionRules) -> DataFrame:
     )
 
 
-def _with_companies(rows: DataFrame, recon_scope: DataFrame) -> DataFrame:
+def with_companies(rows: DataFrame, recon_scope: DataFrame) -> DataFrame:
     """Give every scope row, listed twice or without a company or not, its own copy of ``rows``."""
     scopes = recon_scope.select("comp_cd", F.col("branch_cd").alias("scope_branch"),
                                 F.col("layout").alias("scope_layout"))
@@ -342,7 +342,7 @@ def stock_position(sources: Sources, rules: PositionRules = DEFAULT_RULES) -> Da
     shuffle), joined to the product dimension, then to the AGV rows.
     """
     dim = product_dim(sources.product, sources.product_lang, sources.brand_lang, rules)
-    totals = _with_companies(_stock_parts(sources, rules), sources.recon_scope).join(dim, "prod_cd")
+    totals = with_companies(stock_parts(sources, rules), sources.recon_scope).join(dim, "prod_cd")
     with_agv = _attach_agv(totals, agv_rows(sources.agv_base, sources.agv_flow), rules)
     return keep_nonzero(_assemble(with_agv, rules)).select(*POSITION_COLUMNS)
 
@@ -358,7 +358,7 @@ def _dense_totals(sources: Sources, rules: PositionRules) -> DataFrame:
         "k.comp_cd", "k.branch_cd", "k.layout", "k.snapshot_ts", "prod_cd", "prod_nm",
         "brand_nm", "prod_use_yn",
     )
-    parts = _stock_parts(sources, rules)
+    parts = stock_parts(sources, rules)
     exact = ["layout", "snapshot_ts", "prod_cd"]
     same = [dense[c] == parts[c] for c in exact] + [dense["branch_cd"].eqNullSafe(parts["branch_cd"])]
     return dense.join(parts, same, "left").select(*[dense[c] for c in dense.columns], "cms_qty", "loc_qty", "io_qty")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
-from stockrecon.operators import codes, drift, periods, position, quality, snapshot, trends
+from stockrecon.operators import causes, codes, drift, periods, position, quality, snapshot, trends
 from stockrecon.sinks.tables import stored, write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
@@ -248,6 +248,18 @@ def code_match_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return codes.match_impact(before, after)
 
 
+def drift_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which part of a product's stock moved when its accuracy changed."""
+    s = _sources(spark, base_dir)
+    return causes.drift_causes(_changed(spark, s), stored(causes.stock_components(s), "components"))
+
+
+def recount_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest mismatches as a counting list of products and bins."""
+    s = _sources(spark, base_dir)
+    return causes.recount_worklist(snapshot_history(spark, s), s)
+
+
 # ---------------------------------------------------------------- trends
 
 

@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from stockrecon.operators import codes, periods, position, snapshot
+from stockrecon.operators import causes, codes, periods, position, snapshot
 from stockrecon.plans import inventory, scripts
 from stockrecon.schemas import SNAPSHOT
 from tests.made_up import ROWS, T1, T2, T3, T4, save, sources
@@ -53,6 +53,30 @@ def test_repaired_codes(spark):
     assert impact == {"C1": (1, 2, 0, 1), "C2": (0, 0, 0, 0)}
 
 
+def test_causes_of_a_change(spark):
+    # From one day to the next: book 10 to 12, bins 5 to 0, storage 2 to 9 in two rows, movements 1 to 1.
+    tables = sources(spark, ledger=[("W0", "A1", 10, 0, T1, T1), ("W0", "A1", 12, 0, T2, T2)],
+                     bin_stock=[("000", "A1", 5, T1, T1), ("001", "A1", 7, T2, T2)],
+                     agv_base=[("A1", 2, T1, T1), ("A1", 4, T2, T2), ("A1", 5, T2, T2)], agv_flow=[("A1", None, 1, T2, T2)],
+                     waiting=[(1, 0, "A1", 1, "IN", T1, T1), (2, 0, "A1", 1, "IN", T2, T2)])
+    changed = spark.createDataFrame([("C1", 0, T2, T1, "A1")] * 2 + [("C1", 0, T2, T1, "gone"), ("C1", 0, T1, T3, "A1")],
+                                    "comp_cd string, branch_cd int, snapshot_ts timestamp_ntz, prev_snapshot_ts timestamp_ntz, "
+                                    "prod_cd string")
+    got = causes.drift_causes(changed, causes.stock_components(tables))
+    assert values(got, got.columns[4:]) == sorted([
+        ("A1", 2, -5, 7, 0, 0, 0, None), ("gone", 0, 0, 0, 0, 0, 0, None), ("A1", 10, 5, 2, 0, 1, -2, "book")], key=repr)
+
+
+def test_recount_worklist(spark):
+    tables = sources(spark, bin_location=[*ROWS["bin_location"], ("000", 0, "BULK")])
+    snapshots = snapshot.export_projection(position.stock_position(tables))
+    older = snapshots.withColumns({"snapshot_ts": F.lit("2026-01-01").cast("timestamp_ntz"), "accuracy": F.lit(0.0)})
+    got = causes.recount_worklist(snapshots.unionByName(older), tables)
+    # The bin listed twice counts twice as stock, 9 in all, but is one bin to count.
+    assert values(got, ["comp_cd", "prod_cd", "loc_barcode", "priority", "gap", "bin_qty"]) == [
+        ("C1", "A1", "000", 1, 4, 4), ("C1", "A1", "002", 1, 4, 1)]
+
+
 def history(spark):
     def row(comp, time, code, book, name="n"):
         return comp, 0, time, code, name, book, 1, 0, 50.0
