@@ -125,10 +125,12 @@ class AttentionModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-          max_documents: int = 4_000) -> AttentionModel | None:
+          max_documents: int = 4_000, max_passages: int = 64) -> AttentionModel | None:
     """Fit a model on at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    Their passages are described on the executors; only the features reach the driver.
+    Their passages are described on the executors; only the features reach the driver. Of
+    a document with more than ``max_passages`` passages, as many are taken, evenly spread,
+    so both numbers together bound what the driver holds. Scores always use whole texts.
     Without any labelled document there is no model.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
@@ -136,9 +138,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .orderBy(F.xxhash64("__id"), "label").limit(max_documents))
     rows = docs.select(F.col(id_col).alias("__id"), F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("body"))
 
+    def spread(bag: np.ndarray) -> np.ndarray:
+        return bag[np.linspace(0, len(bag) - 1, min(len(bag), max_passages)).astype(int)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [describe(x).tobytes() for x in batch.column(1).to_pylist()]
+            bags = [spread(describe(x)).tobytes() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary())], ["label", "bag"])
 
     # The chosen labels are few by their bound, so the texts stay where they are.
