@@ -12,10 +12,12 @@ have equal ranks everywhere without a global numbering.
    too, all strings with that anchor are settled at once; where an anchor is unique,
    they are all unique.
 2. The strings of the remaining anchors (mostly at the ends of shared passages) are
-   ranked one by one at full length.
+   ranked one by one at full length, by two independent hashes. Each task settles the
+   strings that repeat within its own documents, so that of a very common string only the
+   earliest document of each block meets the other blocks'.
 
-The document is part of the sort order, so the copies of a passage spread over as many
-tasks as they fill.
+The document is part of the first step's sort order, so the copies of a passage spread
+over as many tasks as they fill.
 """
 
 from __future__ import annotations
@@ -31,21 +33,24 @@ from pyspark.sql import functions as F
 from stockrecon.sinks.tables import stored
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_bytes binary"
-LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+# Odd multipliers for beginnings and ends; each pair gives a hash of its own.
+FIRST_HASH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+SECOND_HASH = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+BLOCK_STRINGS = 1_000_000
 
 
-def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def combine(left: np.ndarray, right: np.ndarray, hash_: tuple[np.uint64, np.uint64] = FIRST_HASH) -> np.ndarray:
     """The ranks of strings from those of their beginnings and ends."""
-    x = left * LEFT + (right ^ (right >> np.uint64(29))) * RIGHT
+    x = left * hash_[0] + (right ^ (right >> np.uint64(29))) * hash_[1]
     return x ^ (x >> np.uint64(32))
 
 
-def ranks(text: bytes, length: int) -> np.ndarray:
+def ranks(text: bytes, length: int, hash_: tuple[np.uint64, np.uint64] = FIRST_HASH) -> np.ndarray:
     """The rank of the ``length`` bytes at each position, by doubling."""
-    rank, known = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * RIGHT, 1
+    rank, known = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * hash_[1], 1
     while known < length:
         step = min(known, length - known)
-        rank, known = combine(rank[:-step], rank[step:]), known + step
+        rank, known = combine(rank[:-step], rank[step:], hash_), known + step
     return rank
 
 
@@ -70,10 +75,10 @@ def anchors(text: bytes, threshold: int) -> tuple[np.ndarray, ...]:
     return start, count, rank[at[start]], around
 
 
-def whole_ranks(text: bytes, threshold: int) -> np.ndarray:
+def whole_ranks(text: bytes, threshold: int, hash_: tuple[np.uint64, np.uint64]) -> np.ndarray:
     half = threshold // 2
-    rank = ranks(text, half)
-    return combine(rank[:half - threshold], rank[threshold - half:])
+    rank = ranks(text, half, hash_)
+    return combine(rank[:half - threshold], rank[threshold - half:], hash_)
 
 
 def pack_place(start: np.ndarray, count: np.ndarray | int, check: int) -> np.ndarray:
@@ -149,18 +154,38 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rank_strings(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for batch in batches:
             for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
                 start, count = _unpack(places, text)
                 if len(start):
                     at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(whole_ranks(text, threshold)[at].view(np.int64)), pa.array(np.full(len(at), doc)),
-                         pa.array(pack_place(at, 1, text_check(text)))], ["rank", "doc", "place"])
+                    parts.append((whole_ranks(text, threshold, FIRST_HASH)[at], whole_ranks(text, threshold, SECOND_HASH)[at],
+                                  np.full(len(at), doc), pack_place(at, 1, text_check(text))))
+                    size += len(at)
+                if size > BLOCK_STRINGS:
+                    yield _string_block(parts)
+                    parts, size = [], 0
+        if parts:
+            yield _string_block(parts)
 
     return run
 
 
+def _string_block(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """The strings of some documents; ``settled``: an earlier one of these documents has the string too."""
+    rank, check, doc, place = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((doc, check, rank))
+    rank, check, doc, place = rank[order], check[order], doc[order], place[order]
+    new = np.r_[True, (rank[1:] != rank[:-1]) | (check[1:] != check[:-1])]
+    settled = doc > doc[new][np.cumsum(new) - 1]
+    # Settled strings need no partner: their own place spreads them over all tasks.
+    rank, check = np.where(settled, place.view(np.uint64), rank), np.where(settled, doc.view(np.uint64), check)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rank.view(np.int64)), pa.array(check.view(np.int64)), pa.array(doc), pa.array(place), pa.array(settled)],
+        ["rank", "check", "doc", "place", "settled"])
+
+
 def _unpack(places: list[int] | None, text: bytes) -> tuple[np.ndarray, np.ndarray]:
     x = np.array(places or [], np.int64)
     x = x[(x >> 8 & 0xFFFF) == text_check(text)]
@@ -213,9 +238,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     open_places = repeated.where("not settled").groupBy("doc").agg(F.collect_set("place").alias("places"))
     strings = (bodies.join(open_places, "doc").select("doc", "body", "places")
-               .mapInArrow(_rank_strings(threshold), "rank long, doc long, place long"))
-    first = F.min("doc").over(Window.partitionBy("rank"))
-    more = stored(strings.withColumn("first", first).where("first < doc").select("doc", "place"), "repeated-strings")
+               .mapInArrow(_rank_strings(threshold), "rank long, check long, doc long, place long, settled boolean"))
+    first = F.min("doc").over(Window.partitionBy("rank", "check", "settled"))
+    more = stored(strings.withColumn("first", first).where("settled or first < doc").select("doc", "place"),
+                  "repeated-strings")
 
     places = (repeated.where("settled").select("doc", "place").union(more)
               .groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("place").alias("__places")))

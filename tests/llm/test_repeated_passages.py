@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from stockrecon.llm import repeated_passages as module
 from stockrecon.llm.repeated_passages import remove_repeated_passages
 from tests.llm.made_up import SCHEMA, documents, rows, sentence, texts
 
@@ -67,3 +70,17 @@ def test_shared_and_missing_ids_and_empty_table(spark):
     n = len(text)
     assert got == [(0, n, 0), (1, 5, 0), (1, n, 0), (1, n, 0), (2, 21, 0), (2, n, n)]
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_strings_meet_across_blocks_of_a_task(monkeypatch):
+    """Blocks of any size settle the same strings, whatever the order of the documents."""
+    text = sentence(random.Random(3), 30).encode()
+    places = [int(module.pack_place(np.int64(0), 3, module.text_check(text)))]
+    batch = pa.RecordBatch.from_arrays([pa.array([5, 2, 9]), pa.array([text] * 3), pa.array([places] * 3)],
+                                       ["doc", "body", "places"])
+    for block, settled in ((1_000_000, {5: 3, 9: 3}), (0, {})):
+        monkeypatch.setattr(module, "BLOCK_STRINGS", block)
+        rows_ = [r for b in module._rank_strings(50)([batch]) for r in b.to_pylist()]
+        assert len(rows_) == 9
+        assert {d: sum(r["settled"] for r in rows_ if r["doc"] == d) for d in (2, 5, 9)} == {2: 0, 5: 0, 9: 0} | settled
+        assert len({(r["rank"], r["check"]) for r in rows_ if not r["settled"]}) == 3
