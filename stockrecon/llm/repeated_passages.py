@@ -12,7 +12,7 @@ have equal ranks everywhere without a global numbering.
    too, all strings with that anchor are settled at once; where an anchor is unique,
    they are all unique.
 2. The strings of the remaining anchors (mostly at the ends of shared passages) are
-   ranked one by one at full length, by two independent hashes. Each task settles the
+   ranked one by one at full length, by two hashes of 96 bits together. Each task settles the
    strings that repeat within its own documents, so that of a very common string only the
    earliest document of each block meets the other blocks'.
 
@@ -33,27 +33,35 @@ from pyspark.sql import functions as F
 from stockrecon.sinks.tables import stored
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_bytes binary"
-# Odd multipliers for beginnings and ends; each pair gives a hash of its own.
-FIRST_HASH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-SECOND_HASH = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
+LEFT, RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+BASE = 0xD6E8FEB86659FD93
 BLOCK_STRINGS = 1_000_000
 
 
-def combine(left: np.ndarray, right: np.ndarray, hash_: tuple[np.uint64, np.uint64] = FIRST_HASH) -> np.ndarray:
+def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The ranks of strings from those of their beginnings and ends."""
-    x = left * hash_[0] + (right ^ (right >> np.uint64(29))) * hash_[1]
+    x = left * LEFT + (right ^ (right >> np.uint64(29))) * RIGHT
     return x ^ (x >> np.uint64(32))
 
 
-def ranks(text: bytes, length: int, hash_: tuple[np.uint64, np.uint64] = FIRST_HASH) -> np.ndarray:
+def ranks(text: bytes, length: int) -> np.ndarray:
     """The rank of the ``length`` bytes at each position, by doubling."""
-    rank, known = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * hash_[1], 1
+    rank, known = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * RIGHT, 1
     while known < length:
         step = min(known, length - known)
-        rank, known = combine(rank[:-step], rank[step:], hash_), known + step
+        rank, known = combine(rank[:-step], rank[step:]), known + step
     return rank
 
 
+def checks(text: bytes, length: int) -> np.ndarray:
+    """A second hash of the same bytes, computed in another way: 32 bits of a rolling polynomial."""
+    data = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
+    powers = np.cumprod(np.full(len(data), BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers)])
+    inverse = np.cumprod(np.full(len(data) - length + 1, pow(BASE, -1, 2 ** 64), np.uint64))
+    return ((sums[length:] - sums[:-length]) * inverse >> np.uint64(32)).astype(np.uint32)
+
+
 def anchors(text: bytes, threshold: int) -> tuple[np.ndarray, ...]:
     """Groups of neighbouring strings with one anchor: start, count, anchor's and surroundings' rank."""
     if len(text) < threshold:
@@ -75,10 +83,10 @@ def anchors(text: bytes, threshold: int) -> tuple[np.ndarray, ...]:
     return start, count, rank[at[start]], around
 
 
-def whole_ranks(text: bytes, threshold: int, hash_: tuple[np.uint64, np.uint64]) -> np.ndarray:
+def whole_ranks(text: bytes, threshold: int) -> np.ndarray:
     half = threshold // 2
-    rank = ranks(text, half, hash_)
-    return combine(rank[:half - threshold], rank[threshold - half:], hash_)
+    rank = ranks(text, half)
+    return combine(rank[:half - threshold], rank[threshold - half:])
 
 
 def pack_place(start: np.ndarray, count: np.ndarray | int, check: int) -> np.ndarray:
@@ -160,7 +168,7 @@ def _rank_strings(threshold: int):
                 start, count = _unpack(places, text)
                 if len(start):
                     at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    parts.append((whole_ranks(text, threshold, FIRST_HASH)[at], whole_ranks(text, threshold, SECOND_HASH)[at],
+                    parts.append((whole_ranks(text, threshold)[at], checks(text, threshold)[at],
                                   np.full(len(at), doc), pack_place(at, 1, text_check(text))))
                     size += len(at)
                 if size > BLOCK_STRINGS:
@@ -175,14 +183,18 @@ def _rank_strings(threshold: int):
 def _string_block(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """The strings of some documents; ``settled``: an earlier one of these documents has the string too."""
     rank, check, doc, place = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((doc, check, rank))
-    rank, check, doc, place = rank[order], check[order], doc[order], place[order]
-    new = np.r_[True, (rank[1:] != rank[:-1]) | (check[1:] != check[:-1])]
-    settled = doc > doc[new][np.cumsum(new) - 1]
+    order = np.argsort(rank)
+    by_rank = rank[order]
+    starts = np.flatnonzero(np.r_[True, by_rank[1:] != by_rank[:-1]])
+    size = np.diff(np.r_[starts, len(order)])
+    one_string = np.minimum.reduceat(check[order], starts) == np.maximum.reduceat(check[order], starts)
+    first = np.minimum.reduceat(doc[order], starts)
+    settled = np.empty(len(order), bool)
+    settled[order] = np.repeat(one_string, size) & (doc[order] > np.repeat(first, size))
     # Settled strings need no partner: their own place spreads them over all tasks.
-    rank, check = np.where(settled, place.view(np.uint64), rank), np.where(settled, doc.view(np.uint64), check)
+    rank = np.where(settled, place, rank.view(np.int64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(rank.view(np.int64)), pa.array(check.view(np.int64)), pa.array(doc), pa.array(place), pa.array(settled)],
+        [pa.array(rank), pa.array(check.view(np.int32)), pa.array(doc), pa.array(place), pa.array(settled)],
         ["rank", "check", "doc", "place", "settled"])
 
 
@@ -238,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     open_places = repeated.where("not settled").groupBy("doc").agg(F.collect_set("place").alias("places"))
     strings = (bodies.join(open_places, "doc").select("doc", "body", "places")
-               .mapInArrow(_rank_strings(threshold), "rank long, check long, doc long, place long, settled boolean"))
+               .mapInArrow(_rank_strings(threshold), "rank long, check int, doc long, place long, settled boolean"))
     first = F.min("doc").over(Window.partitionBy("rank", "check", "settled"))
     more = stored(strings.withColumn("first", first).where("settled or first < doc").select("doc", "place"),
                   "repeated-strings")
