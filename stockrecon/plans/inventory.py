@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.functions.accuracy import accuracy as score_accuracy
-from stockrecon.operators import causes, codes, drift, periods, position, quality, snapshot, trends
+from stockrecon.operators import causes, codes, drift, mixups, periods, position, quality, revisions, snapshot, trends
 from stockrecon.sinks.tables import stored, write_quarantine
 from stockrecon.session import work_dir
 from stockrecon.sources.tables import Sources, load_sources
@@ -260,6 +260,24 @@ def recount_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
     return causes.recount_worklist(snapshot_history(spark, s), s)
 
 
+def swapped_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products probably mistaken for each other."""
+    s = _sources(spark, base_dir)
+    episodes = mixups.gap_episodes(snapshot_history(spark, s), causes.stock_components(s))
+    return mixups.swapped_products(episodes, s.product)
+
+
+def report_revisions(spark: SparkSession, base_dir: str, schedule: revisions.Schedule = revisions.Schedule()) -> DataFrame:
+    """What each scheduled report said, and how rows that landed later revised it."""
+    s = _sources(spark, base_dir)
+    known = stored(revisions.editions(s, schedule), "editions")
+    snapshots = snapshot_history(spark, revisions.with_editions(s, known, schedule))
+    pairs = stored(revisions.edition_pairs(snapshots, known), "edition-pairs")
+    compared = pairs.select(*SCOPE, F.col("edition_ts").alias("snapshot_ts"),
+                            F.col("prev_edition_ts").alias("prev_snapshot_ts")).distinct()
+    return revisions.report_versions(stored(drift.compare_pairs(snapshots, compared, SCOPE), "comparison"), pairs)
+
+
 # ---------------------------------------------------------------- trends
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.operators import drift, position, report, snapshot
+from stockrecon.operators import drift, position, report, report_text, snapshot
 from stockrecon.plans import inventory
 from stockrecon.schemas import SNAPSHOT
 from stockrecon.session import work_dir
@@ -313,6 +313,14 @@ def report_documents(spark: SparkSession, base_dir: str, test_mode: bool = False
     return docs
 
 
+def report_documents_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Korean report of every pair in its fixed wording, saved like the other reports."""
+    changed, summary, _ = _drift_parts(spark, load_sources(spark, base_dir))
+    docs = report_text.report_texts(summary, changed, ranked_lines(changed), PAIR)
+    write_report_text(docs, work_dir(spark, "reports"))
+    return docs
+
+
 def write_report_text(docs: DataFrame, out_dir: str) -> None:
     """Save each body as one text file under scope and snapshot minute (never overwritten
     by another pair's report)."""
