@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockrecon.operators import catalog as cat
-from stockrecon.operators import drift, report
+from stockrecon.operators import drift, report, stale_files
 from stockrecon.session import work_dir
 from stockrecon.sinks.files import move_files, save_processed_files, write_csv_with_bom
 from stockrecon.sinks.history import month_of, snapshot_stamp
@@ -178,6 +178,39 @@ def file_drift_history(spark: SparkSession, root: str, out_dir: str | None = Non
     return read_keyed(spark, f"{out_dir}/changes", layout, []).select(*FILE_DRIFT_COLUMNS)
 
 
+def stale_snapshot_files(spark: SparkSession, root: str, out_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Files that merely repeat an older snapshot, and how many false changes they cause.
+
+    ``changes_with`` counts the changes of the pairs a stale file belongs to, ``changes_without``
+    those between the fresh files around it. With ``out_dir`` the drift history is stored there
+    as ``file_drift_history`` does, but without stale files. With ``report_dir``, where
+    ``drift_report`` writes, the change files of pairs that no longer exist are withdrawn.
+    """
+    rows, failed = ingest(spark, root)
+    rows, failed = stored(rows, "file-rows"), stored(failed, "failed-files")
+    files = sf.label_files(file_listing(spark, root)).join(failed.select("file_path"), "file_path", "left_anti")
+    judged = stored(stale_files.judged_files(files, stale_files.alike_files(stale_files.file_contents(rows))), "judged-files")
+
+    both = ["today_file", "prev_file"]
+    every, fresh = history_pairs(judged), history_pairs(judged.where("not is_stale"))
+    changed = stored(drift.changed_items(_compare(rows, every.unionByName(fresh).distinct())).select(*FILE_DRIFT_COLUMNS, *both), "file-changes")
+    counts = changed.groupBy(*both).agg(F.count(F.lit(1)).alias("n"))
+    if out_dir is not None:
+        write_keyed(changed.join(fresh.select(*both), both, "left_semi").select(*FILE_DRIFT_COLUMNS),
+                    judged.select("folder").distinct(), f"{out_dir}/changes", ["folder"], [])
+    if report_dir is not None:
+        nothing = spark.createDataFrame([], "folder string, snapshot_ts timestamp_ntz, path string")
+        write_keyed(nothing, every.join(fresh.select(*both), both, "left_anti").select("folder", "snapshot_ts"),
+                    f"{report_dir}/current-changes", ["folder"], ["snapshot_ts"])
+
+    with_it = (every.join(counts, both).select(F.explode(F.array(*both)).alias("file_path"), "n")
+               .groupBy("file_path").agg(F.sum("n").alias("changes_with")))
+    without = fresh.join(counts, both).select(F.col("prev_file").alias("last_fresh"), F.col("n").alias("changes_without"))
+    return judged.where("is_stale").join(with_it, "file_path", "left").join(without, "last_fresh", "left").select(
+        "folder", "file_path", "snapshot_ts", "copy_of", "likeness",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("changes_with", "changes_without")])
+
+
 def snapshot_by_date(spark: SparkSession, root: str, target_date: dt.date) -> DataFrame:
     """Rows of the files whose report date is ``target_date``, last row always dropped."""
     dated = sf.label_files(file_listing(spark, root)).where(F.col("report_date") == F.lit(target_date))
