@@ -144,3 +144,14 @@ def test_scripts_of_users(spark, tmp_path):
         scripts.export_script(spark, base, out, "SELECT 1 AS prod_cd, 2 AS prod_nm, 3 AS cms_total_qty, 4 AS wms_total_qty")
     with pytest.raises(ValueError, match="no SELECT"):
         scripts.export_script(spark, base, out, "DECLARE VARIABLE x INT;")
+
+
+def test_scripts_run_where_a_setting_is_unset(spark, tmp_path):
+    base, key = save(sources(spark), tmp_path / "tables"), "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        got = scripts.run_script(spark, "SELECT prod_cd FROM agv_base", base)
+        assert values(got, got.columns) == [("A1",)]
+    finally:
+        spark.conf.set(key, before)
