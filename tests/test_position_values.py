@@ -25,6 +25,21 @@ def test_position_by_layout(spark):
         ("C1", "A1", 10, 9, 5, 1, 1), ("C2", "A1", 3, 3, 3, 0, 0), ("C2", "A2", 0, 0, 0, 0, 1)]
 
 
+def test_each_storage_row_has_a_row(spark):
+    # Two equal base rows and another one meet two flows: six rows, each with all bins and the whole book stock.
+    tables = sources(spark, agv_base=[("A1", 2, T1, T1)] * 2 + [("A1", 5, T1, T1)], agv_flow=[("A1", 3, 1, T1, T1), ("A1", 1, 1, T1, T2)])
+    expected = [("C1", "A1", 10, 5 + base + flow, 5, 1, 1) for base in (2, 2, 5) for flow in (2, 0)]
+    for rows in (position.stock_position(tables), position.nonzero_positions(tables)):
+        assert values(rows.where("comp_cd = 'C1'"), QUANTITIES) == sorted(expected, key=repr)
+
+
+def test_source_rows_are_shuffled_once(spark):
+    plan = position.stock_position(sources(spark))._jdf.queryExecution().executedPlan().toString()
+    by_time = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "snapshot_ts" in line]
+    assert len(by_time) == 2  # only the two tables of automated storage, which are joined by time
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
 def test_every_scope_row_has_its_own_rows(spark):
     # The first scope twice, once without a company, and scopes without a branch.
     scopes = [*ROWS["recon_scope"][:1] * 2, (None, 0, "HQ", None), ("C9", None, "OVERSEAS", None), (None, None, "OTHER", None)]
