@@ -37,7 +37,15 @@ def test_source_rows_are_shuffled_once(spark):
     plan = position.stock_position(sources(spark))._jdf.queryExecution().executedPlan().toString()
     by_time = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "snapshot_ts" in line]
     assert len(by_time) == 2  # only the two tables of automated storage, which are joined by time
-    assert plan.count("REPARTITION_BY_COL") == 1
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_more_source_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(position, "ROWS_PER_TASK", 3)
+    tables = sources(spark)  # 18 rows of stock
+    assert position.position_tasks(tables) == 7
+    plan = position.stock_position(tables)._jdf.queryExecution().executedPlan().toString()
+    assert "7), REPARTITION_BY_NUM" in plan
 
 
 def test_every_scope_row_has_its_own_rows(spark):
