@@ -48,6 +48,11 @@ def test_more_source_rows_make_more_tasks(spark, monkeypatch):
     assert "7), REPARTITION_BY_NUM" in plan
 
 
+def test_repeated_products_are_not_shuffled(spark):
+    plan = position.nonzero_positions(sources(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_every_scope_row_has_its_own_rows(spark):
     # The first scope twice, once without a company, and scopes without a branch.
     scopes = [*ROWS["recon_scope"][:1] * 2, (None, 0, "HQ", None), ("C9", None, "OVERSEAS", None), (None, None, "OTHER", None)]
