@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: Bytes of text that are encoded together; a longer text is a batch of its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Up to this character all Unicode versions agree on what is a letter. Words with later
 #: ones are split by the tokenizers library, whose version decides.
 LAST_SETTLED = "\u052f"
-NO_PAIR = np.iinfo(np.int64).max
+NO_PAIR = np.iinfo(np.int32).max
 
 
 def byte_letters() -> list[str]:
@@ -49,8 +49,8 @@ class Vocabulary:
     def __init__(self, content: str):
         file = json.loads(content)
         model, steps = file["model"], [n["type"] for n in file["normalizer"]["normalizers"]]
-        if steps != ["NFC", "Replace", "Lowercase"] or file["decoder"] or not model["end_of_word_suffix"]:
-            raise ValueError("this vocabulary normalises or decodes in a way that is not supported")
+        if steps != ["NFC", "Replace", "Lowercase"] or not model["end_of_word_suffix"]:
+            raise ValueError("this vocabulary normalises in a way that is not supported")
         self.pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")")
@@ -58,16 +58,13 @@ class Vocabulary:
         letters = byte_letters()
         self.library = Tokenizer.from_str(content)
         self.byte_of = {letter: b for b, letter in enumerate(letters)}
-        self.inner = np.array([ids[c] for c in letters], np.int64)
-        self.final = np.array([ids[c + end] for c in letters], np.int64)
-        self.tokens = [""] * (max(*ids.values(), *self.specials.values()) + 1)
-        for token, i in (ids | self.specials).items():
-            self.tokens[i] = token
+        self.inner = np.array([ids[c] for c in letters], np.int32)
+        self.final = np.array([ids[c + end] for c in letters], np.int32)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.ranks = keys[order], order.astype(np.int64)
-        self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
+        self.keys, self.ranks = keys[order], order.astype(np.int32)
+        self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
 
     def pieces(self, word: bytes) -> list[bytes | int]:
         """What merges may join within a word: parts by the pattern, and ids of special tokens."""
@@ -89,7 +86,7 @@ class Vocabulary:
     def rank_pairs(self, symbols: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the pair that begins at each position ``at``, by binary search over the pair keys."""
         after = np.minimum(at + 1, len(symbols) - 1)
-        key = symbols[at] << 32 | symbols[after]
+        key = symbols[at].astype(np.int64) << 32 | symbols[after]
         found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         known = (self.keys[found] == key) & (piece[at] == piece[after]) & (after > at)
         return np.where(known, self.ranks[found], NO_PAIR)
@@ -97,7 +94,7 @@ class Vocabulary:
     def merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each piece as far as the ranks allow."""
         done = [(piece[:0], symbols[:0], piece[:0])]
-        place = np.arange(len(symbols))  # keeps the order once pieces finish at different rounds
+        place = np.arange(len(symbols), dtype=np.int32)  # keeps the order once pieces finish at different rounds
         rank = self.rank_pairs(symbols, piece, place) if len(symbols) else place
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, piece[1:] != piece[:-1]])
@@ -143,7 +140,7 @@ class Vocabulary:
         symbols, ends = self.inner[flat], np.cumsum(sizes) - 1
         symbols[ends] = self.final[flat[ends]]
         symbols[ends[special]] = ids
-        symbols, piece = self.merge(symbols, np.repeat(np.arange(len(pieces)), sizes))
+        symbols, piece = self.merge(symbols, np.repeat(np.arange(len(pieces), dtype=np.int32), sizes))
 
         counts = np.bincount(np.array(owner, np.int64)[piece], minlength=len(index))
         first = np.cumsum(counts) - counts
@@ -155,8 +152,17 @@ class Vocabulary:
             out.append(symbols[shift + np.arange(len(shift))])
         return out
 
-    def decode(self, ids: np.ndarray) -> str:
-        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+
+def token_texts(content: str) -> list[str]:
+    """The text of every token id. Decoding needs no more of a vocabulary."""
+    file = json.loads(content)
+    if file["decoder"]:
+        raise ValueError("this vocabulary decodes in a way that is not supported")
+    ids = file["model"]["vocab"] | {t["content"]: t["id"] for t in file["added_tokens"]}
+    texts = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        texts[i] = token
+    return texts
 
 
 @lru_cache(maxsize=2)
@@ -165,6 +171,12 @@ def _vocabulary(name: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
+@lru_cache(maxsize=2)
+def _token_texts(name: str) -> list[str]:
+    with open(SparkFiles.get(name), encoding="utf-8") as file:
+        return token_texts(file.read())
+
+
 def ship_vocabulary(docs: DataFrame, path: str) -> str:
     """Give every executor the vocabulary file; returns the name it has there."""
     docs.sparkSession.sparkContext.addFile(path)
@@ -201,7 +213,8 @@ def decode(rows: DataFrame, vocabulary: str, carry: list[str] | None = None) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches, "__tokens"):
-            texts = [None if t is None else _vocabulary(name).decode(np.frombuffer(t, "<u4"))
+            token = _token_texts(name).__getitem__
+            texts = [None if t is None else " ".join(map(token, np.frombuffer(t, "<u4").tolist()))
                      for t in batch.column(batch.num_columns - 1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                              [*batch.schema.names[:-1], "decoded"])

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -39,6 +40,24 @@ def test_random_characters_split_like_the_library(library):
         assert vocabulary.encode([text.encode()])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_token_texts_are_those_of_the_library(library):
+    with open(word_vocabulary(None), encoding="utf-8") as file:
+        texts = bpe.token_texts(file.read())
+    assert texts == [library.id_to_token(i) or "" for i in range(len(texts))]
+
+
+def test_encoding_needs_bounded_memory():
+    with open(word_vocabulary(None), encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(50_000)).encode()
+    tracemalloc.start()
+    vocabulary.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(text)  # all words differ, the dearest case
+
+
 def check_places(pieces, capacity):
     """Every sequence is filled without gap or overlap."""
     sequences = defaultdict(list)
