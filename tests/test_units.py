@@ -39,6 +39,11 @@ def test_accuracy_matches_python_rounding_on_ties(spark):
     assert not bad, bad[:5]
 
 
+def test_accuracy_stays_short_enough_to_be_compiled(spark):
+    # Every use of a quantity is written out in the generated code of a whole stage.
+    assert repr(accuracy(F.col("book"), F.col("physical"))).count("book") <= 20
+
+
 def test_accuracy_symmetric_and_bounded(spark):
     df = spark.range(-50, 300).select(F.col("id").alias("b")).crossJoin(
         spark.range(-5, 60).select(F.col("id").alias("p")))
