@@ -133,3 +133,37 @@ def test_row_numbers_do_not_need_a_reused_shuffle(spark):
             assert got.exceptAll(expected).count() == 0 and got.count() == 20_000
         finally:
             spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def made_up_snapshots(spark):
+    """Two days of one scope: 'a' changes, 'b' does not, 'c' vanishes, and a row without a code stays."""
+    days = [(1, "a", 10, 100.0), (1, "b", 5, 100.0), (1, "c", 7, 50.0), (1, None, 1, 100.0),
+            (2, "a", 12, 83.3), (2, "b", 5, 100.0), (2, None, 1, 100.0)]
+    return spark.createDataFrame(
+        [("C", 0, dt.datetime(2026, 1, day), code, code, book, 10, 0, score) for day, code, book, score in days],
+        "comp_cd string, branch_cd int, snapshot_ts timestamp_ntz, prod_cd string, prod_nm string, "
+        "cms_qty bigint, wms_qty bigint, waiting_qty bigint, accuracy double")
+
+
+def test_snapshots_are_shuffled_once_for_a_comparison(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        compared = drift.compare_snapshots(made_up_snapshots(spark))
+        plan = compared._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "prod_cd" in line]
+    assert compared.count() == 4
+
+
+def test_stored_changes_give_the_same_summary(spark):
+    pair = drift.pair_columns(drift.SCOPE)
+    whole = drift.compare_snapshots(made_up_snapshots(spark))
+    short = drift.only_changes(whole, pair)
+    assert drift.drift_summary(short, pair).collect() == drift.drift_summary(whole, pair).collect()
+    changed = drift.changed_items(short)
+    assert changed.columns == whole.columns and changed.count() == 2
+    assert changed.exceptAll(drift.changed_items(whole)).isEmpty()
+    assert short.where("prod_nm = 'b'").isEmpty() and short.count() == whole.count()
